@@ -184,6 +184,8 @@ class SparsePairError(RuntimeError):
 def collapse_paired_strata(design: DataFrame, spec: DesignSpec = DAY29) -> DataFrame:
     """Merge each empty non-case weight stratum into its other-age partner, then recompute weights.
 
+    Case strata are never merged. The run fails when a partner is empty too.
+
     Only the stratum table (one row per stratum) is inspected on the driver to decide whether the
     merge is possible; the participant rows are remapped by a broadcast join.
     """
@@ -205,12 +207,10 @@ def collapse_paired_strata(design: DataFrame, spec: DesignSpec = DAY29) -> DataF
             F.max("_partner").alias("partner"),
         )
     )
-    sparse = per.where((F.col("n_ph1") > 0) & (F.col("n_ph2") == 0))
+    sparse = per.where((F.col("n_ph1") > 0) & (F.col("n_ph2") == 0) & (F.col("is_case") == 0))
     p = per.select(F.col("wstratum").alias("partner"), F.col("n_ph2").alias("partner_n_ph2"))
     checked = sparse.join(p, "partner", "left")
-    bad = checked.where(
-        (F.col("is_case") == 1) | F.col("partner").isNull() | (F.coalesce(F.col("partner_n_ph2"), F.lit(0)) == 0)
-    )
+    bad = checked.where(F.col("partner").isNull() | (F.coalesce(F.col("partner_n_ph2"), F.lit(0)) == 0))
     failures = bad.select("wstratum").limit(10).collect()
     if failures:
         raise SparsePairError(f"cannot merge sparse strata {[r[0] for r in failures]}")

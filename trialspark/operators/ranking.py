@@ -21,10 +21,25 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 1024
+BUCKETS_CONF = "spark.trialspark.rankBuckets"
+MAX_BUCKETS = 4096
 _ALL = "_all_rows"
 
 
+def default_buckets(df: DataFrame) -> int:
+    """Value-range buckets per group: the session setting, else twice the shuffle parallelism.
+
+    Each bucket is one window partition, so the work of a group is split as widely as the cluster's
+    shuffle parallelism; the setting lets a job pin it.
+    """
+    spark = df.sparkSession
+    conf = spark.conf.get(BUCKETS_CONF, None)
+    if conf:
+        return max(1, min(MAX_BUCKETS, int(conf)))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(MAX_BUCKETS, 2 * parts))
+
+
 def _groups(df: DataFrame, group_cols) -> tuple[DataFrame, list[str]]:
     g = list(group_cols)
     if not g:
@@ -47,7 +62,8 @@ def _lower_bound(bounds: Column, value: Column, n_bounds: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step)["lo"]
 
 
-def _with_buckets(df: DataFrame, g: list[str], value_col: str, n_buckets: int) -> DataFrame:
+def _with_buckets(df: DataFrame, g: list[str], value_col: str, n_buckets: int | None) -> DataFrame:
+    n_buckets = n_buckets or default_buckets(df)
     probs = [i / n_buckets for i in range(1, n_buckets)]
     if probs:
         bounds = df.groupBy(*g).agg(F.percentile_approx(value_col, probs, 10000).alias("_bounds"))
@@ -63,7 +79,7 @@ def value_prefix_sums(
     group_cols,
     value_col: str,
     measures: dict[str, Column] | None = None,
-    n_buckets: int = DEFAULT_BUCKETS,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """Per distinct (group, value): each measure's sum at the value, below it, and in the group.
 
@@ -99,7 +115,7 @@ def value_prefix_sums(
     return d
 
 
-def average_rank(df: DataFrame, group_cols, value_col: str, out: str = "rank", n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def average_rank(df: DataFrame, group_cols, value_col: str, out: str = "rank", n_buckets: int | None = None) -> DataFrame:
     """Rank of each row's value within its group, ties averaged; null values get a null rank."""
     g = list(group_cols)
     ranks = value_prefix_sums(df, g, value_col, n_buckets=n_buckets).select(
@@ -110,7 +126,7 @@ def average_rank(df: DataFrame, group_cols, value_col: str, out: str = "rank", n
 
 def weighted_quantiles(
     df: DataFrame, group_cols, value_col: str, weight_col: str, probs, slack: float = 1e-9,
-    n_buckets: int = DEFAULT_BUCKETS,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """Exact weighted quantiles: the smallest value whose cumulative weight reaches ``p * total``.
 
@@ -124,7 +140,7 @@ def weighted_quantiles(
 
 
 def exact_percentiles(
-    df: DataFrame, group_cols, value_col: str, probs, n_buckets: int = DEFAULT_BUCKETS
+    df: DataFrame, group_cols, value_col: str, probs, n_buckets: int | None = None
 ) -> DataFrame:
     """Exact percentiles with linear interpolation between order statistics. Returns (group, p, value)."""
     g = list(group_cols)
@@ -146,7 +162,7 @@ def exact_percentiles(
 
 def row_numbers(
     df: DataFrame, group_cols, order_col: str, tiebreak_cols=(), out: str = "row_number",
-    n_buckets: int = DEFAULT_BUCKETS,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """A unique 1-based position of each row within its group, ordered by (order_col, tiebreaks).
 

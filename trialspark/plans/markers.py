@@ -300,17 +300,13 @@ def weighted_tertile_cuts(ref: DataFrame, group_cols, value_col: str = "value",
         F.min(value_col).alias("_min"),
         F.max(value_col).alias("_max"),
         F.max("w_total").alias("_tot"),
+        F.max(F.when(F.col("n_below") == 0, F.col("w"))).alias("_mmin"),
+        F.max(F.when(F.col("n_below") + F.col("n") == F.col("n_total"), F.col("w"))).alias("_mmax"),
     )
-    j = ps.join(F.broadcast(ends), g)
+    j2 = ps.join(F.broadcast(ends), g)
     cum = F.col("w_below") + F.col("w")
     tot = F.col("_tot")
     tol = F.lit(1.0 - slack)
-    # the masses at both ends enter the conditional medians, so they are joined on first
-    masses = j.groupBy(*g).agg(
-        F.max(F.when(F.col(value_col) == F.col("_min"), F.col("w"))).alias("_mmin"),
-        F.max(F.when(F.col(value_col) == F.col("_max"), F.col("w"))).alias("_mmax"),
-    )
-    j2 = j.join(F.broadcast(masses), g)
     a = j2.groupBy(*g).agg(
         F.first("_min").alias("_min"),
         F.first("_tot").alias("_tot"),

@@ -11,7 +11,9 @@ from pyspark.sql import SparkSession
 OUTPUT_DIR_CONF = "spark.trialspark.outputDir"
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "trialspark") -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "trialspark", checkpoint_dir: str | None = None
+) -> SparkSession:
     """A local session with adaptive execution on and the web UI off."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -26,6 +28,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "trial
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -42,16 +46,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     an executor. In local mode, where it is unset, a fresh folder is made under the system temp dir
     and recorded in the session so later calls reuse it.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current_dir = sc.getCheckpointDir()
+    if current_dir:
+        return current_dir
+    conf = sc.getConf().get("spark.checkpoint.dir", None)
     if conf:
-        spark.sparkContext.setCheckpointDir(conf)
+        sc.setCheckpointDir(conf)
         return conf
     if not _is_local(spark):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     path = tempfile.mkdtemp(prefix="trialspark-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir() or path
 
 
 def output_root(spark: SparkSession) -> str:

@@ -59,26 +59,29 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
-    if v is None:
+def _clean(v):
+    if isinstance(v, float) and v != v:
         return None
-    if isinstance(v, float):
-        if v != v:
-            return None
-        return float(f"{v:.6g}")
     return v
 
 
 def _sort_key(row):
-    return tuple((0, "") if v is None else (1, str(v)) for v in row)
+    def k(v):
+        if v is None:
+            return (0, "")
+        if isinstance(v, float):
+            return (1, f"{v:.5g}")
+        return (1, str(v))
+
+    return tuple(k(v) for v in row)
 
 
 def assert_same_rows(spark_df, sql: str, folder: str, tol: float = 1e-6):
     """The DataFrame and the SQL over the same tables hold the same multiset of rows and columns."""
     res = duck(folder).execute(sql)
     assert [d[0] for d in res.description] == spark_df.columns
-    want = sorted((tuple(_norm(v) for v in r) for r in res.fetchall()), key=_sort_key)
-    got = sorted((tuple(_norm(v) for v in r) for r in spark_df.collect()), key=_sort_key)
+    want = sorted((tuple(_clean(v) for v in r) for r in res.fetchall()), key=_sort_key)
+    got = sorted((tuple(_clean(v) for v in r) for r in spark_df.collect()), key=_sort_key)
     assert len(got) == len(want)
     for g, w in zip(got, want):
         for a, b in zip(g, w):

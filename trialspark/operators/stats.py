@@ -166,8 +166,8 @@ def auc_table(df: DataFrame, group_cols, score: str, label: str, weight: str | N
     """
     g = list(group_cols)
     ps = _auc_sums(df, g, score, label, weight)
-    case_pl = (F.col("k_below") + F.lit(0.5) * F.col("k")) / F.col("k_total")
-    ctrl_pl = (F.col("c_total") - F.col("c_below") - F.col("c") + F.lit(0.5) * F.col("c")) / F.col("c_total")
+    case_pl = F.try_divide(F.col("k_below") + F.lit(0.5) * F.col("k"), F.col("k_total"))
+    ctrl_pl = F.try_divide(F.col("c_total") - F.col("c_below") - F.col("c") + F.lit(0.5) * F.col("c"), F.col("c_total"))
     aggs = [
         F.max("c_total").alias("n_cases"),
         F.max("k_total").alias("n_controls"),
@@ -185,11 +185,11 @@ def auc_table(df: DataFrame, group_cols, score: str, label: str, weight: str | N
         ]
     a = ps.groupBy(*g).agg(*aggs)
     valid = (F.col("n_cases") > 0) & (F.col("n_controls") > 0)
-    auc = F.when(valid, F.col("_num") / (F.col("n_cases") * F.col("n_controls")))
+    auc = F.when(valid, F.try_divide(F.col("_num"), F.col("n_cases") * F.col("n_controls")))
     nc, nk = F.col("n_cases"), F.col("n_controls")
-    var_c = F.try_divide(F.col("_sc2") - F.col("_sc") * F.col("_sc") / nc, nc - F.lit(1))
-    var_k = F.try_divide(F.col("_sk2") - F.col("_sk") * F.col("_sk") / nk, nk - F.lit(1))
-    se = F.when(valid, F.sqrt(F.greatest(var_c / nc + var_k / nk, F.lit(0.0))))
+    var_c = F.try_divide(F.col("_sc2") - F.try_divide(F.col("_sc") * F.col("_sc"), nc), nc - F.lit(1))
+    var_k = F.try_divide(F.col("_sk2") - F.try_divide(F.col("_sk") * F.col("_sk"), nk), nk - F.lit(1))
+    se = F.when(valid, F.sqrt(F.greatest(F.try_divide(var_c, nc) + F.try_divide(var_k, nk), F.lit(0.0))))
     cols = [*g, "n_cases", "n_controls", auc.alias("auc"), se.alias("se")]
     if weight:
         cols.append(F.when(valid, F.try_divide(F.col("_wnum"), F.col("_wc") * F.col("_wk"))).alias("auc_weighted"))

@@ -558,7 +558,8 @@ s AS (SELECT marker, avg(v) FILTER (WHERE case_d29) AS auc,
         var_samp(v) FILTER (WHERE case_d29) / count(*) FILTER (WHERE case_d29)
         + var_samp(v) FILTER (WHERE NOT case_d29) / count(*) FILTER (WHERE NOT case_d29) AS var
       FROM pl GROUP BY marker)
-SELECT marker, auc, sqrt(var) AS se, auc - 1.96 * sqrt(var) AS ci_low, auc + 1.96 * sqrt(var) AS ci_high FROM s"""
+SELECT marker, auc, sqrt(var) AS se, auc - 1.96 * sqrt(var) AS ci_low, auc + 1.96 * sqrt(var) AS ci_high
+FROM (SELECT DISTINCT marker FROM x) m LEFT JOIN s USING (marker)"""
 )
 
 

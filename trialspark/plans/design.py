@@ -278,3 +278,16 @@ def write_design(design: DataFrame, path: str) -> str:
     """Persist a design (for reuse by later jobs) as Parquet."""
     design.write.mode("errorifexists").parquet(os.path.join(path, "design"))
     return os.path.join(path, "design")
+
+
+def stratum_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Per weight stratum of the day-29 design: phase-1 and phase-2 counts and the weight."""
+    return ds.stratum_counts(design_day29(spark, root)).select("wstratum", "n_ph1", "n_ph2", "wt")
+
+
+STRATUM_WEIGHTS_SQL = (
+    "WITH "
+    + DESIGN_SQL
+    + """
+SELECT wstratum, n_ph1, n_ph2, CAST(n_ph1 AS DOUBLE) / nullif(n_ph2, 0) AS wt FROM strata"""
+)

@@ -218,3 +218,76 @@ def collapse_paired_strata(design: DataFrame, spec: DesignSpec = DAY29) -> DataF
     out = df.join(remap, "wstratum", "left").withColumn("wstratum", F.coalesce(F.col("_to"), F.col("wstratum")))
     out = out.drop("_to", "_partner", "wt")
     return sampling_weights(out, "wstratum", "ph1", "ph2", "wt")
+
+
+class EmptyBucketError(RuntimeError):
+    """A calendar bucket with eligible rows has no measured row and no sampled period to join."""
+
+
+def collapse_nested_strata(
+    design: DataFrame, period_col: str = "period", spec: DesignSpec = DAY29, fail: bool = False
+) -> DataFrame:
+    """Stepwise merging of empty cells inside calendar-period buckets.
+
+    A bucket is (arm, baseline serostatus, case status, enrolment period); its cells are demographic
+    strata. A cell is empty when it has phase-1 rows and no phase-2 row. Step 1: a bucket with an
+    empty cell merges all its cells. Step 2: a bucket still empty merges into the nearest period of
+    the same arm, serostatus and case status that has phase-2 rows, the earlier one on a tie. When
+    there is none, the bucket stays as it is, marked 'unmatched', and its rows get no weight (with
+    ``fail=True`` the run stops instead). Merges never cross arm, serostatus or case status. Weights
+    are then phase-1 over phase-2 counts per final stratum.
+
+    The decision works on the cell count table, whose size is fixed by the design (arms x serostatus x
+    case x periods x demographic cells), so it is collected and the remap is broadcast back.
+    Adds ``cstratum`` (int), ``collapse`` ('cell', 'bucket', 'period' or 'unmatched') and ``wt_c``.
+    """
+    v = spec.visit_day
+    case = F.coalesce(F.col(f"case_d{v}"), F.lit(False)).cast("int")
+    d = design.withColumns({"_case": case, "_cell": F.coalesce(F.col("demo_stratum"), F.lit(0))})
+    keys = ["trt", "bserostatus", "_case", period_col, "_cell"]
+    rows = (
+        d.where(F.col("ph1"))
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("n1"), F.count_if(F.col("ph2")).alias("n2"))
+        .collect()
+    )
+    cells = {tuple(r[k] for k in keys): (r["n1"], r["n2"]) for r in rows}
+    buckets: dict[tuple, list[tuple]] = {}
+    for key in cells:
+        buckets.setdefault(key[:4], []).append(key)
+
+    def code(t, s, c, p, cell):
+        return ((int(t) * 2 + int(s)) * 2 + int(c)) * 10000 + int(p) * 100 + int(cell)
+
+    remap: dict[tuple, tuple[int, str]] = {}
+    bucket_n2: dict[tuple, int] = {}
+    for b, members in buckets.items():
+        empty = any(cells[m][0] > 0 and cells[m][1] == 0 for m in members)
+        bucket_n2[b] = sum(cells[m][1] for m in members)
+        for m in members:
+            remap[m] = (code(*b, 0), "bucket") if empty else (code(*m), "cell")
+    for b, members in buckets.items():
+        if bucket_n2[b] > 0 or not any(remap[m][1] == "bucket" for m in members):
+            continue
+        same = [o for o in buckets if o[:3] == b[:3] and bucket_n2[o] > 0]
+        if not same:
+            if fail:
+                raise EmptyBucketError(f"bucket {b} has no measured row and no sampled period to join")
+            for m in members:
+                remap[m] = (code(*b, 0), "unmatched")
+            continue
+        target = min(same, key=lambda o: (abs(o[3] - b[3]), o[3]))
+        target_members = buckets[target]
+        target_code = remap[target_members[0]][0] if all(remap[m][1] != "cell" for m in target_members) else code(*target, 0)
+        if any(remap[m][1] == "cell" for m in target_members):
+            for m in target_members:
+                remap[m] = (target_code, "period")
+        for m in members:
+            remap[m] = (target_code, "period")
+    spark = design.sparkSession
+    table = spark.createDataFrame(
+        [(*k, c, how) for k, (c, how) in remap.items()],
+        "trt int, bserostatus int, _case int, " + f"{period_col} int, _cell int, cstratum int, collapse string",
+    )
+    out = d.join(F.broadcast(table), keys, "left").drop("_case", "_cell")
+    return sampling_weights(out, "cstratum", "ph1", "ph2", "wt_c")

@@ -291,3 +291,16 @@ STRATUM_WEIGHTS_SQL = (
     + """
 SELECT wstratum, n_ph1, n_ph2, CAST(n_ph1 AS DOUBLE) / nullif(n_ph2, 0) AS wt FROM strata"""
 )
+
+
+def collapse_nested_strata(spark: SparkSession, root: str) -> DataFrame:
+    """Day-29 design strata collapsed within 28-day enrolment-period buckets, with their weights.
+
+    Periods count from the trial's first enrolment; enrolments past the last full period join it.
+    """
+    from trialspark.operators.endpoints import calendar_bins, days_since_first
+
+    d = days_since_first(design_day29(spark, root))
+    d = d.withColumn("period", F.coalesce(calendar_bins("enrol_day", 28), F.lit(7)))
+    out = ds.collapse_nested_strata(d, "period")
+    return out.select("ptid", "trt", "bserostatus", "period", "demo_stratum", "cstratum", "collapse", "ph1", "ph2", F.col("wt_c").alias("wt"))

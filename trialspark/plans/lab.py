@@ -439,3 +439,53 @@ def batch_negative_control(spark: SparkSession, root: str, replicates: int = 20,
     scores = shift_scores(permuted, CONTROL_GRID, ["replicate"], batch_col="_perm_batch", clamp_min=True)
     best = choose_shift(scores, ["replicate"])
     return best.select(F.col("replicate").cast("int").alias("replicate"), "shift", "score")
+
+
+def impute_binary_calls(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Fill missing cellular response calls by keyed Bernoulli draws from a per-assay logistic fit.
+
+    Per cellular assay, the call is regressed on the readout (log10), arm and baseline serostatus over
+    current results with a call; all assays are fitted together in batched Newton passes. A result
+    without a call gets 1 when its keyed uniform draw falls below the fitted probability. Observed
+    calls are kept; a result whose readout or covariates are missing stays without a call.
+    """
+    import numpy as np
+
+    from trialspark.operators import glm
+
+    cells = read_table(spark, root, "assay_limits").where(F.col("panel") == "cellular").select("assay")
+    assays = sorted(r["assay"] for r in cells.collect())
+    idx = F.create_map(*[x for i, a in enumerate(assays) for x in (F.lit(a), F.lit(i + 1))])
+    cur = lab_current(spark, root).join(F.broadcast(cells), "assay")
+    who = current(spark, root).select("ptid", "trt", "bserostatus")
+    rows = cur.join(who, "ptid", "left").withColumn("_a", F.element_at(idx, F.col("assay")))
+    complete = F.col("value").isNotNull() & F.col("trt").isNotNull() & F.col("bserostatus").isNotNull()
+    x = F.array(F.col("value"), F.col("trt").cast("double"), F.col("bserostatus").cast("double"))
+    train = (
+        rows.where(complete & F.col("resp_call").isNotNull())
+        .select(
+            F.concat_ws("|", "ptid", "visit", "assay").alias("ptid"),
+            x.alias("x"),
+            F.col("resp_call").cast("double").alias("y"),
+            F.transform(F.sequence(F.lit(0), F.lit(len(assays))), lambda i: F.when(i == F.col("_a"), 1).otherwise(0)).alias("mem"),
+            F.lit(0).alias("fold"),
+        )
+        .checkpoint()
+    )
+    fits = [glm.FitSpec(i, i + 1, 0, [0, 1, 2]) for i in range(len(assays))]
+    glm.fit_logistic(train, fits, len(assays) + 1)
+    coef = spark.createDataFrame(
+        [(a, [float(b) for b in f.beta]) for a, f in zip(assays, fits) if f.n_rows > 0 and np.isfinite(f.beta).all()],
+        "assay string, beta array<double>",
+    )
+    j = rows.join(F.broadcast(coef), "assay", "left")
+    b = F.col("beta")
+    eta = b[0] + b[1] * F.col("value") + b[2] * F.col("trt") + b[3] * F.col("bserostatus")
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+    draw = (keyed_uniform("resp_call", "ptid", "visit", "assay", seed=seed) < p).cast("int")
+    return j.select(
+        "ptid", "visit", "assay", "value", "resp_call",
+        p.alias("p_response"),
+        F.coalesce(F.col("resp_call"), F.when(complete, draw)).alias("imputed_call"),
+        (F.col("resp_call").isNull() & complete & F.col("beta").isNotNull()).alias("imputed"),
+    )

@@ -6,7 +6,8 @@ send a third of the table to one task. Instead:
 1. reduce to distinct values per group (a partial/final aggregate, so heavy repeats such as values
    floored at a detection limit collapse map-side);
 2. cut each group's distinct values into value-range buckets at approximate quantiles (the bounds
-   only decide where work is split; results stay exact);
+   only decide where work is split; results stay exact); when the largest group is small enough for
+   one task, a single bucket is used and this pass is skipped;
 3. total each bucket (a small table: groups x buckets), take prefix sums over buckets there;
 4. run the running sum inside each (group, bucket) and add the bucket's offset.
 
@@ -26,16 +27,27 @@ MAX_BUCKETS = 4096
 _ALL = "_all_rows"
 
 
-def default_buckets(df: DataFrame) -> int:
-    """Value-range buckets per group: the session setting, else twice the shuffle parallelism.
+SMALL_GROUP_CONF = "spark.trialspark.rankSmallGroupRows"
+SMALL_GROUP_ROWS = 500_000
 
-    Each bucket is one window partition, so the work of a group is split as widely as the cluster's
-    shuffle parallelism; the setting lets a job pin it.
+
+def default_buckets(df: DataFrame, group_cols=()) -> int:
+    """Value-range buckets per group: the session setting, else decided from the largest group.
+
+    Each bucket is one window partition. When the largest group (measured first, one small
+    aggregate) fits comfortably in one task, a single bucket per group skips the bucketing pass;
+    otherwise groups are split as widely as twice the shuffle parallelism.
     """
     spark = df.sparkSession
     conf = spark.conf.get(BUCKETS_CONF, None)
     if conf:
         return max(1, min(MAX_BUCKETS, int(conf)))
+    limit = int(spark.conf.get(SMALL_GROUP_CONF, str(SMALL_GROUP_ROWS)))
+    g = list(group_cols)
+    sizes = df.groupBy(*g).count() if g else df.groupBy().count()
+    largest = sizes.agg(F.max("count")).first()[0] or 0
+    if largest <= limit:
+        return 1
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(1, min(MAX_BUCKETS, 2 * parts))
 
@@ -63,7 +75,7 @@ def _lower_bound(bounds: Column, value: Column, n_bounds: int) -> Column:
 
 
 def _with_buckets(df: DataFrame, g: list[str], value_col: str, n_buckets: int | None) -> DataFrame:
-    n_buckets = n_buckets or default_buckets(df)
+    n_buckets = n_buckets or default_buckets(df, g)
     probs = [i / n_buckets for i in range(1, n_buckets)]
     if probs:
         bounds = df.groupBy(*g).agg(F.percentile_approx(value_col, probs, 10000).alias("_bounds"))

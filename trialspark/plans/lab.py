@@ -416,7 +416,8 @@ def choose_shift(scores: DataFrame, group_cols=()) -> DataFrame:
 
 def batch_shift_correction(spark: SparkSession, root: str) -> DataFrame:
     """Estimate the live-virus batch shift against the anchor assay and correct batch-1 values."""
-    pairs = batch_pairs(spark, root)
+    # the pairs feed both the shift search and the corrected output: materialise them once
+    pairs = batch_pairs(spark, root).checkpoint()
     scores = shift_scores(pairs, SHIFT_GRID)
     best = choose_shift(scores)
     j = pairs.join(F.broadcast(best), how="left")
@@ -430,7 +431,7 @@ def batch_shift_correction(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_negative_control(spark: SparkSession, root: str, replicates: int = 20, seed: int = 42) -> DataFrame:
     """Repeat the shift search with batch labels permuted among the pairs (counts per batch kept)."""
-    pairs = batch_pairs(spark, root)
+    pairs = batch_pairs(spark, root).checkpoint()
     n1 = pairs.agg(F.count_if(F.col("batch") == 1)).scalar()
     reps = pairs.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
     reps = reps.withColumn("_u", keyed_uniform("permute", "replicate", "ptid", "visit", seed=seed))

@@ -30,7 +30,7 @@ from trialspark.session import run_folder
 from trialspark.sources.schemas import MAIN_ASSAYS, main_marker_columns
 from trialspark.sources.tables import read_table
 
-DESIGN_OUT = ["senior", "bstratum", "demo_stratum", "tps_stratum", "wstratum", "case_d29", "ph1", "ph2", "wt"]
+DESIGN_OUT = ["bstratum", "demo_stratum", "tps_stratum", "wstratum", "case_d29", "ph1", "ph2", "wt"]
 
 
 def _imputed_markers(design: DataFrame, seed: int) -> DataFrame:

@@ -46,3 +46,34 @@ def impute_chained_markers(spark: SparkSession, root: str, seed: int = 42) -> Da
     done = impute_chained(ph2, cols, "g", "ptid", seed=seed)
     items = [F.struct(F.lit(c).alias("marker"), F.col(c).alias("value"), F.col(f"{c}_imputed").alias("imputed")) for c in cols]
     return done.select("ptid", F.inline(F.array(*items)))
+
+
+def nonlinear_components(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
+    """Nonlinear one-unit components of the standardised day-29 main markers per arm.
+
+    One row per (trt, component, marker): the code weight, the decoder offset and scale, and the mean
+    squared reconstruction error per marker cell left after that component (``mse``; the markers are
+    standardised, so this is close to the share of variance still unexplained).
+    """
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    from trialspark.operators.nonlinear import nonlinear_components as fit
+    from trialspark.plans.markers import _eig_desc, _standardized_complete
+
+    z = _standardized_complete(spark, root)
+    mats = _matrices(st.pearson_matrix(z, DAY29_MARKERS, ["trt"]), "r")
+    starts = {}
+    for trt, m in mats.items():
+        vals, vecs = _eig_desc(np.nan_to_num(m))
+        starts[int(trt)] = vecs[:, 0] * 0.5
+    data = z.select(F.col("trt").cast("int").alias("trt"), F.array(*[F.col(c) for c in DAY29_MARKERS]).alias("x"))
+    comps, _ = fit(data, "trt", "x", starts, len(DAY29_MARKERS), k)
+    p = len(DAY29_MARKERS)
+    rows = []
+    for comp, theta, mse in comps:
+        for trt, t in theta.items():
+            w, a, b = t[:p], t[p : 2 * p], t[2 * p :]
+            for j, name in enumerate(DAY29_MARKERS):
+                rows.append((trt, comp, name, float(w[j]), float(a[j]), float(b[j]), float(mse[trt])))
+    return spark.createDataFrame(rows, "trt int, component int, marker string, weight double, offset double, scale double, mse double")

@@ -8,15 +8,13 @@ distributed union-find, and each component keeps the line that comes first in th
 
 from __future__ import annotations
 
-import zlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialspark.llm.components import connected_components
-from trialspark.llm.overlap import HASH_BITS, meetings, pack, parity_bitmap, similar_nodes
+from trialspark.llm.overlap import HASH_BITS, in_filter, meetings, node_filter, pack, parity_bitmap, similar_nodes
 from trialspark.llm.storage import stored
 from trialspark.llm.text import byte_class, mix, running_hash, span_hashes, text_blocks, word_spans
 
@@ -26,8 +24,6 @@ THRESHOLD_PERCENT = 75
 BANDS, BAND_ROWS = 12, 4
 _LINE = byte_class(b"\n\r")
 _EMPTY = np.uint64(0xFFFFFFFF)
-#: Bits of the fixed-size filter that tells tasks which lines met others.
-_FILTER_BITS = 1 << 24
 
 
 def _lines(data: np.ndarray, bounds: np.ndarray):
@@ -90,36 +86,16 @@ def line_keys(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "key long, node long")
 
 
-def _node_filter(nodes: DataFrame) -> np.ndarray:
-    """A bit per hash slot that any of the nodes falls into."""
-
-    def mark(batches):
-        bits = np.zeros(_FILTER_BITS, bool)
-        for batch in batches:
-            bits[batch.column(0).to_numpy() & (_FILTER_BITS - 1)] = True
-        yield pa.RecordBatch.from_pydict({"bits": [zlib.compress(np.packbits(bits).tobytes(), 1)]})
-
-    def unite(batches):
-        bits = np.zeros(_FILTER_BITS // 8, np.uint8)
-        for batch in batches:
-            for part in batch.column(0).to_pylist():
-                bits |= np.frombuffer(zlib.decompress(part), np.uint8)
-        yield pa.RecordBatch.from_pydict({"bits": [bits.tobytes()]})
-
-    data = nodes.mapInArrow(mark, "bits binary").repartition(1).mapInArrow(unite, "bits binary").first()[0]
-    return np.unpackbits(np.frombuffer(data, np.uint8)).astype(bool)
-
-
 def line_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Sorted shingle hashes and bitmaps of (at least) the given lines: ``node, n, grams, bits``."""
-    shared = docs.sparkSession.sparkContext.broadcast(_node_filter(nodes))
+    shared = docs.sparkSession.sparkContext.broadcast(node_filter(nodes))
 
     def run(batches):
         seen: set[int] = set()
         for batch in batches:
             for _, data, bounds in text_blocks(batch.column(0)):
                 sums, starts, ends, lines, _ = _lines(data, bounds)
-                wanted = np.flatnonzero(shared.value[lines & (_FILTER_BITS - 1)])
+                wanted = np.flatnonzero(in_filter(shared.value, lines))
                 wanted = wanted[_first_seen(lines[wanted], seen)]
                 shingles, begins = _line_shingles(sums, starts[wanted], ends[wanted])
                 shingles >>= np.uint64(64 - HASH_BITS)

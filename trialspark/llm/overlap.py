@@ -9,6 +9,8 @@ of two parity bitmaps; pairs that may reach the threshold are settled by interse
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,6 +21,8 @@ from trialspark.llm.storage import stored
 
 #: Bits of a hash in a set.
 HASH_BITS = 48
+#: Slots of the filter that keeps most sets without a partner out of the shuffles.
+FILTER_BITS = 1 << 24
 
 
 def pack(hashes: np.ndarray) -> bytes:
@@ -100,6 +104,30 @@ def _tile_candidates(tiles: DataFrame, percent: int) -> DataFrame:
     return tiles.mapInArrow(run, "a long, b long").distinct()
 
 
+def node_filter(nodes: DataFrame) -> np.ndarray:
+    """A bit per hash slot that any of the nodes falls into; it has the same size for any number of nodes."""
+
+    def mark(batches):
+        bits = np.zeros(FILTER_BITS, bool)
+        for batch in batches:
+            bits[batch.column(0).to_numpy() & (FILTER_BITS - 1)] = True
+        yield pa.RecordBatch.from_pydict({"bits": [zlib.compress(np.packbits(bits).tobytes(), 1)]})
+
+    def unite(batches):
+        bits = np.zeros(FILTER_BITS // 8, np.uint8)
+        for batch in batches:
+            for part in batch.column(0).to_pylist():
+                bits |= np.frombuffer(zlib.decompress(part), np.uint8)
+        yield pa.RecordBatch.from_pydict({"bits": [bits.tobytes()]})
+
+    data = nodes.mapInArrow(mark, "bits binary").repartition(1).mapInArrow(unite, "bits binary").first()[0]
+    return np.unpackbits(np.frombuffer(data, np.uint8)).astype(bool)
+
+
+def in_filter(bits: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    return bits[nodes & (FILTER_BITS - 1)]
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets reach the threshold, by intersecting their sorted arrays."""
 
@@ -114,7 +142,14 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
 
     ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    grams = sets.where("grams is not null").select("node", "grams").join(ends, "node", "left_semi").dropDuplicates(["node"])
+    shared = sets.sparkSession.sparkContext.broadcast(node_filter(ends))
+
+    def held(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(in_filter(shared.value, batch.column(0).to_numpy())))
+
+    known = sets.where("grams is not null").select("node", "grams").mapInArrow(held, "node long, grams binary")
+    grams = known.join(ends, "node", "left_semi").dropDuplicates(["node"])
     return (
         pairs.join(grams.toDF("a", "x"), "a").join(grams.toDF("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
     )
@@ -170,7 +205,7 @@ def similar_nodes(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     stars = (
         met.select("first", "node").distinct().join(member("first"), "first").join(member("node"), "node").select("first_", "node_")
     )
-    links = stored(_linked(_tile_candidates(stars, percent), sets, percent), "links")
+    links = stored(_linked(stored(_tile_candidates(stars, percent), "pairs"), sets, percent), "links")
     parts = connected_components(links).toDF("node", "part")
-    more = _linked(_tile_candidates(_tiles(met, marks, parts, percent), percent), sets, percent)
+    more = _linked(stored(_tile_candidates(_tiles(met, marks, parts, percent), percent), "pairs"), sets, percent)
     return links.unionByName(more)

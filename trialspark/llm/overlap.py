@@ -1,7 +1,7 @@
 """Exact similarity links among sets that meet under shared keys, without comparing all pairs.
 
 Sets are sorted arrays of 48-bit hashes; equal sets share one *node*. Nodes that meet under a key are
-first compared with one node of that key only. Most groups of copies fall into one component that
+first compared with the first node of that key and with the one before. Most groups of copies fall into one component that
 way. Then components that still meet under a key are compared in tiles: packed members of compatible
 sizes against each other. Every comparison first bounds the overlap from above by the differing bits
 of two parity bitmaps; pairs that may reach the threshold are settled by intersecting the arrays.
@@ -38,13 +38,13 @@ def unpack(data) -> np.ndarray:
 
 
 def parity_bitmap(hashes: np.ndarray) -> bytes:
-    """One parity bit per hash slot; at least twice as many slots as members, a power of two."""
-    width = max(64, 1 << int(2 * len(hashes) - 1).bit_length())
+    """One parity bit per hash slot; at least four times as many slots as members, a power of two."""
+    width = max(64, 1 << int(4 * len(hashes) - 1).bit_length())
     return np.packbits(np.bincount((hashes & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1).tobytes()
 
 
 def meetings(keys: DataFrame) -> DataFrame:
-    """For every key that several nodes hold, its first node with each other: ``key, first, node``."""
+    """For every key that several nodes hold, each but the first with the first and the one before: ``key, first, before, node``."""
 
     def run(batches):
         last_key, last_first, last_node = None, 0, 0
@@ -60,9 +60,9 @@ def meetings(keys: DataFrame) -> DataFrame:
             before = np.concatenate([[last_node], node[:-1]])
             keep = (node != first) & (new | (node != before))
             last_key, last_first, last_node = key[-1], first[-1], node[-1]
-            yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (key, first, node)], ["key", "first", "node"])
+            yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (key, first, before, node)], ["key", "first", "before", "node"])
 
-    return keys.repartition("key").sortWithinPartitions("key", "node").mapInArrow(run, "key long, first long, node long")
+    return keys.repartition("key").sortWithinPartitions("key", "node").mapInArrow(run, "key long, first long, before long, node long")
 
 
 #: Members of one packed side of a tile, on average.
@@ -202,9 +202,8 @@ def similar_nodes(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         alone = F.array(F.struct("node", F.col("node").alias("part"), "size", "bits"))
         return marks.select(F.col("node").alias(side), alone.alias(f"{side}_"))
 
-    stars = (
-        met.select("first", "node").distinct().join(member("first"), "first").join(member("node"), "node").select("first_", "node_")
-    )
+    near = met.select("first", "node").union(met.select("before", "node")).distinct()
+    stars = near.join(member("first"), "first").join(member("node"), "node").select("first_", "node_")
     links = stored(_linked(stored(_tile_candidates(stars, percent), "pairs"), sets, percent), "links")
     parts = connected_components(links).toDF("node", "part")
     more = _linked(stored(_tile_candidates(_tiles(met, marks, parts, percent), percent), "pairs"), sets, percent)

@@ -79,8 +79,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fits the sentence model on at most ``max_docs`` labelled documents.
 
-    Tasks turn the texts into word hashes; only those reach the driver, which is bounded by
-    ``max_docs``. Features enter the fit if at least ``min_docs`` toxic documents hold them and they
+    Tasks turn the texts into word hashes, and one task fits the model on them; ``max_docs`` bounds
+    its memory. Features enter the fit if at least ``min_docs`` toxic documents hold them and they
     are twice as frequent among toxic documents as among all; an L1 penalty (in documents) then
     keeps those without evidence at zero. Rows with a null label or text are skipped.
     Without any toxic or any clean document the model has no words, and scores follow the labels' mean.
@@ -109,9 +109,15 @@ def train_toxicity(
         usable.join(F.broadcast(chosen.distinct()), id_col, "left_semi")
         .select(F.col(label_col).cast("double").alias("label"), F.col(text_col).alias("text"))
         .mapInArrow(words, "label double, sentence binary, hashes binary")
-        .toArrow()
     )
-    return _fit(rows, min_docs, penalty, steps)
+
+    def fit(batches):
+        kinds = pa.schema([("label", pa.float64()), ("sentence", pa.binary()), ("hashes", pa.binary())])
+        model = _fit(pa.Table.from_batches([pa.RecordBatch.from_arrays(b.columns, schema=kinds) for b in batches], kinds), min_docs, penalty, steps)
+        yield pa.RecordBatch.from_pydict({"words": [model.words.tobytes()], "weights": [model.weights.tobytes()], "bias": [model.bias]})
+
+    known, weights, bias = rows.repartition(1).mapInArrow(fit, "words binary, weights binary, bias double").first()
+    return ToxicityModel(np.frombuffer(known, np.uint64), np.frombuffer(weights), bias)
 
 
 def _fit(rows: pa.Table, min_docs: int, penalty: float, steps: int) -> ToxicityModel:
@@ -121,7 +127,7 @@ def _fit(rows: pa.Table, min_docs: int, penalty: float, steps: int) -> ToxicityM
         bias = -20.0 if prior == 0.0 else 20.0
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), bias)
     sentences = [np.frombuffer(x, np.int32) for x in rows["sentence"].to_pylist()]
-    hashes = np.concatenate([np.frombuffer(x, np.uint64) for x in rows["hashes"].to_pylist()])
+    hashes = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in rows["hashes"]])
     doc = np.repeat(np.arange(len(sentences)), [len(s) for s in sentences])
     vocabulary, word = np.unique(hashes, return_inverse=True)
     bag, instance = np.unique(doc.astype(np.int64) << 32 | np.concatenate(sentences), return_inverse=True)

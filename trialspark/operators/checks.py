@@ -164,6 +164,25 @@ def raw_violations(participants: DataFrame) -> DataFrame:
 
 
 
+def endpoint_violations(current: DataFrame) -> DataFrame:
+    """Endpoints of a later origin that contradict the one from day 1: ``ptid, origin, rule``.
+
+    An event counted from a visit must also count from day 1, its time must be shorter, and the
+    difference must be the days from day 1 to the visit. Nulls pass.
+    """
+    checks = []
+    for v in ENDPOINT_VISITS:
+        gap = F.col("event_time_primary_d1") - F.col(f"event_time_primary_d{v}")
+        rules = {
+            "later_without_earlier": (F.col(f"event_ind_primary_d{v}") == 1) & (F.col("event_ind_primary_d1") == 0),
+            "time_not_shorter": gap <= 0,
+            "gap_mismatch": gap != F.col(f"numberdays_d1_to_d{v}"),
+        }
+        checks += [F.when(broken, F.struct(F.lit(f"d{v}").alias("origin"), F.lit(rule).alias("rule"))) for rule, broken in rules.items()]
+    failed = F.filter(F.array(*checks), lambda x: x.isNotNull())
+    return current.select("ptid", F.inline(failed))
+
+
 def canonical_cell(name: str, dtype: T.DataType) -> F.Column:
     """``name=value`` text of one cell; doubles to 9 significant digits, null as a fixed token."""
     c = F.col(name)

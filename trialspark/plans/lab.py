@@ -111,11 +111,10 @@ def lab_readout_stream(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "lab_readout_stream")
     q1, q2 = lab_stream.run_lab_stream(
         spark,
-        root,
+        table_path(root, "lab_readouts"),
         read_table(spark, root, "participants"),
         read_table(spark, root, "assay_limits"),
         out,
-        file_glob=os.path.basename(table_path(root, "lab_readouts")),
     )
     q1.awaitTermination()
     q2.awaitTermination()
@@ -340,14 +339,17 @@ def _day29_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def impute_deming(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """Fill missing day-29 live-virus titres from a Deming line on spike binding plus noise."""
+    """Fill missing day-29 live-virus titres from a Deming line on spike binding plus noise.
+
+    All titres, measured or filled, are raised to the detection limit.
+    """
     import math
 
     pairs = _day29_pairs(spark, root)
     fit = deming_fit(pairs.where((F.col("x") > 3) & (F.col("x") - F.col("y") < 2)), "x", "y")
     out = deming_fill(pairs, "x", "y", fit, "ptid", seed=seed, out="_y")
     lim = math.log10(LIVE_LIMIT)
-    y = F.when(F.col("imputed") & (F.col("_y") < lim), F.lit(lim)).otherwise(F.col("_y"))
+    y = F.when(F.col("_y") < lim, F.lit(lim)).otherwise(F.col("_y"))
     return out.select("ptid", "a", "b", y.alias("y"), "imputed")
 
 

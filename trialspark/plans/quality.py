@@ -12,6 +12,7 @@ from trialspark.operators.checks import (
     REQUIRED_COLUMNS,
     apply_fixes,
     binary_columns,
+    endpoint_violations,
     raw_violations,
 )
 from trialspark.plans.common import CURRENT_SQL, current
@@ -120,3 +121,24 @@ def _raw_check_sql() -> str:
 
 
 RAW_COHORT_CHECK_SQL = _raw_check_sql()
+
+
+def check_endpoints(spark: SparkSession, root: str) -> DataFrame:
+    """Participants whose endpoints from the day-29 or day-57 visit contradict those from day 1."""
+    return endpoint_violations(current(spark, root))
+
+
+CHECK_ENDPOINTS_SQL = (
+    "WITH "
+    + CURRENT_SQL
+    + "\n"
+    + "\nUNION ALL ".join(
+        f"SELECT ptid, 'd{v}' AS origin, '{rule}' AS rule FROM cur WHERE {broken}"
+        for v in ENDPOINT_VISITS
+        for rule, broken in (
+            ("later_without_earlier", f"event_ind_primary_d{v} = 1 AND event_ind_primary_d1 = 0"),
+            ("time_not_shorter", f"event_time_primary_d{v} >= event_time_primary_d1"),
+            ("gap_mismatch", f"event_time_primary_d1 - event_time_primary_d{v} <> numberdays_d1_to_d{v}"),
+        )
+    )
+)

@@ -281,13 +281,19 @@ def leaderboard(held: DataFrame) -> DataFrame:
     return out.withColumn("rank", F.row_number().over(Window.orderBy(F.col("cv_auc").desc(), F.col("candidate"))).cast("int"))
 
 
-# Fitted runs of this session, by (data folder, cohort, seed): the leaderboard, explanation, density
+# Fitted runs of this session, by (data folder, cohort, seed, content of the rows): the leaderboard, explanation, density
 # and scoring jobs of one folder share a single cross-validated fit instead of refitting it.
 _RUNS: dict[tuple, BaselineRun] = {}
 
 
+def _content(rows: DataFrame) -> tuple:
+    """Changes whenever the rows do, in whatever order they come."""
+    row = F.xxhash64(*sorted(rows.columns))
+    return tuple(rows.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(F.pmod(row, F.lit(1_000_003)))).first())
+
+
 def _baseline(spark: SparkSession, cur: DataFrame, name: str, seed: int, key: tuple | None = None) -> BaselineRun:
-    full_key = (id(spark), key, seed) if key is not None else None
+    full_key = (id(spark), key, seed, _content(cur)) if key is not None else None
     if full_key is not None and full_key in _RUNS:
         return _RUNS[full_key]
     run = BaselineRun(spark, cur, run_folder(spark, name), seed)

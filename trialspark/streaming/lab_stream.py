@@ -26,16 +26,17 @@ KEYS = ["ptid", "visit", "assay"]
 
 
 def read_lab_stream(
-    spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1, file_glob: str | None = None
+    spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1000, file_glob: str | None = None
 ) -> DataFrame:
-    """Stream laboratory result files (Parquet) landing in a folder, with the declared schema.
+    """Stream laboratory results from one Parquet file or from all files landing in a folder.
 
     ``file_glob`` restricts the stream to matching file names when the folder holds other tables.
     """
     reader = spark.readStream.schema(LAB_READOUTS).option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(source_dir)
+    folder, name = os.path.split(source_dir.rstrip("/"))
+    return reader.parquet(f"{folder}/{{{name}}}")  # as a pattern, the path may also be a single file
 
 
 def fold_current(classified: DataFrame) -> DataFrame:

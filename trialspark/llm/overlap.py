@@ -13,7 +13,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialspark.llm.components import connected_components
@@ -158,7 +158,9 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _tiles(met: DataFrame, marks: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """Packs the nodes under each key that still joins several parts, and pairs packs of compatible sizes.
 
-    Keys with two nodes are settled, and of several keys with the same nodes one is enough.
+    Keys with two nodes are settled, and of several keys with the same nodes one is enough. A key is
+    also spared if all its nodes have the same other key as their most crowded one, for they meet there:
+    the shingles of a passage that many texts share come down to a few keys that way.
     Packs hold nodes of one size band; a band spans the size ratio of the threshold, so linked nodes
     stand in the same band or in neighbouring ones. Large bands are spread over several packs.
     """
@@ -166,16 +168,21 @@ def _tiles(met: DataFrame, marks: DataFrame, parts: DataFrame, percent: int) ->
         met.select("key", F.col("first").alias("node")).union(met.select("key", "node")).distinct()
         .join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
     )
+    members = stored(members, "key_members")
     mixed = (
         members.groupBy("key")
         .agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n"), F.expr("bit_xor(xxhash64(node))").alias("who"))
         .where("low < high and n > 2")
         .groupBy("n", "who")
         .agg(F.min("key").alias("key"))
-        .select("key")
+    )
+    most = members.join(mixed, "key").withColumn("most", F.max(F.struct("n", "key")).over(Window.partitionBy("node")))
+    needed = stored(
+        most.groupBy("key").agg(F.min("most").alias("low"), F.max("most").alias("high")).where("low < high or low.key = key").select("key"),
+        "needed_keys",
     )
     members = (
-        members.join(mixed, "key").join(marks, "node")
+        members.join(needed, "key").join(marks, "node")
         .withColumn("band", F.floor(F.log("size") / F.log(F.lit(100.0 / percent)) + 1e-9))
     )
     packs = members.groupBy("key", "band").agg(F.ceil(F.count("*") / TILE_MEMBERS).alias("packs"))

@@ -1,156 +1,107 @@
-"""Chained-equation imputation with predictive mean matching (PMM), distributed.
-
-For each column with gaps, in the given order, and for a fixed number of sweeps:
-
-1. fit a least-squares line of the column on all other columns per group (arm x serostatus), over
-   rows where the column was observed, using the current fills of the other columns: tasks sum
-   per-group Gram matrices (NumPy on Arrow batches), the driver solves p x p systems with a small
-   ridge for collinear panels;
-2. predict every row of the group;
-3. give each row with a gap the observed value of one of the 5 observed rows whose predictions are
-   nearest to its own (ties to the smaller id), picked by a keyed draw.
-
-Step 3 never pairs recipients with all donors: donors are numbered by prediction within the group
-(bucketed running counts), each recipient counts the donors at or below its prediction, and only the
-ten donor numbers around that count are joined, by equality. Fills start from a random observed
-value of the same group and column. Each column step is checkpointed so the plan does not grow. Rows
-outside the imputation cohort are not touched; a column with no observed value in a group stays null.
+"""Chained-equation imputation with predictive mean matching, in random blocks of each group.
+
+The rows of a group (arm x serostatus) are dealt at random into blocks of about ``BLOCK_ROWS`` rows, and
+each block is imputed in one task: a line over a few markers is known well from that many rows, and they
+offer donors near every prediction. So a run is one shuffle whatever the number of markers and sweeps,
+a huge group spreads over many tasks, and a lost task is simply repeated with the same draws.
 """
 
 from __future__ import annotations
 
 import sys
+import zlib
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialspark.functions.exprs import keyed_uniform
-from trialspark.operators.ranking import row_numbers, value_prefix_sums
-
 # Tasks run NumPy code defined here; shipping this module's functions with the task (by value)
 # means executors need only NumPy and pandas, not this package on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 N_DONORS = 5
 N_SWEEPS = 5
+BLOCK_ROWS = 50_000
 RIDGE = 1e-6
 
 
-def grouped_least_squares(df: DataFrame, group_col: str, xs: list[str], y: str) -> dict:
-    """Per group: coefficients (intercept first) of ``y`` on ``xs`` over rows with ``y`` present."""
-    k = len(xs) + 1
-
-    def gram(batches):
-        acc = {}
-        for pdf in batches:
-            pdf = pdf[pdf[y].notna()]
-            if len(pdf) == 0:
-                continue
-            for g, part in pdf.groupby(group_col):
-                x = np.hstack([np.ones((len(part), 1)), part[xs].to_numpy(dtype=float)])
-                t = part[y].to_numpy(dtype=float)
-                vec = np.concatenate([(x.T @ x).ravel(), x.T @ t])
-                acc[g] = acc[g] + vec if g in acc else vec
-        if acc:
-            yield pd.DataFrame(
-                [(int(g), i, float(v)) for g, vec in acc.items() for i, v in enumerate(vec)], columns=["g", "pos", "val"]
-            )
-
+def fitted_and_drawn_line(x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Least-squares coefficients, and a draw from their posterior under a flat prior."""
+    gram = x.T @ x
+    gram += np.diag(RIDGE * np.diag(gram) + 1e-12)
+    fitted = np.linalg.solve(gram, x.T @ y)
+    freedom = max(len(y) - x.shape[1], 1)
+    sigma = np.sqrt(((y - x @ fitted) ** 2).sum() / rng.chisquare(freedom))
+    values, vectors = np.linalg.eigh(gram)
+    spread = vectors @ (rng.standard_normal(len(values)) / np.sqrt(np.maximum(values, 1e-12)))
+    return fitted, fitted + sigma * spread
+
+
+def near_donors(donors: np.ndarray, targets: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """For each target the position of one of the ``k`` nearest donors, drawn at random."""
+    order = np.argsort(donors, kind="stable")
+    ranked, k = donors[order], min(k, len(donors))
+    width = min(2 * k, len(donors))
+    start = np.clip(np.searchsorted(ranked, targets) - k, 0, len(donors) - width)
+    window = start[:, None] + np.arange(width)
+    nearest = np.argsort(np.abs(ranked[window] - targets[:, None]), axis=1, kind="stable")
+    rows = np.arange(len(targets))
+    return order[window[rows, nearest[rows, rng.integers(0, k, len(targets))]]]
+
+
+def fill_block(x: np.ndarray, sweeps: int, rng: np.random.Generator) -> np.ndarray:
+    """``x`` with its gaps (NaN) filled by observed values; a column without any stays as it is."""
+    x, gaps = x.copy(), np.isnan(x)
+    known = np.flatnonzero(~gaps.all(axis=0))
+    gappy = [c for c in known if gaps[:, c].any()]
+    for c in gappy:
+        x[gaps[:, c], c] = rng.choice(x[~gaps[:, c], c], gaps[:, c].sum())
+    for _ in range(sweeps):
+        for c in gappy:
+            gap = gaps[:, c]
+            others = x[:, known[known != c]]
+            design = np.column_stack([np.ones(len(x)), others - others.mean(axis=0)])
+            observed = x[~gap, c]
+            fitted, drawn = fitted_and_drawn_line(design[~gap], observed, rng)
+            x[gap, c] = observed[near_donors(design[~gap] @ fitted, design[gap] @ drawn, N_DONORS, rng)]
+    return x
+
+
+def impute_chained(
+    df: DataFrame,
+    cols: list[str],
+    group_col: str = "g",
+    id_col: str = "ptid",
+    sweeps: int = N_SWEEPS,
+    seed: int = 42,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Fills the gaps of ``cols``: ``id_col, group_col``, the columns, and a flag ``<col>_imputed`` for each.
+
+    Every sweep takes the columns with gaps in turn, fits each on all others among the rows where it was
+    observed, and gives each gap the observed value of one of the five rows with the nearest predictions.
+    Observed values never change. A column without an observed value is no predictor and stays null,
+    with its flag false. Draws depend on the seed, the group and the ids, not on partitions.
+    """
+    blocks = df.groupBy(F.col(group_col).alias("_group")).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
     rows = (
-        df.select(group_col, *xs, y)
-        .mapInPandas(gram, "g int, pos int, val double")
-        .groupBy("g", "pos")
-        .agg(F.sum("val").alias("val"))
-        .collect()
-    )
-    per: dict[int, dict[int, float]] = {}
-    for r in rows:
-        per.setdefault(r["g"], {})[r["pos"]] = r["val"]
-    out = {}
-    for g, d in per.items():
-        vec = np.array([d[i] for i in range(len(d))])
-        xtx, xty = vec[: k * k].reshape(k, k), vec[k * k :]
-        scale = max(float(np.trace(xtx)) / k, 1.0)
-        out[g] = np.linalg.solve(xtx + RIDGE * scale * np.eye(k), xty)
-    return out
-
-
-def nearest_donor_values(rows: DataFrame, group_col: str, id_col: str, pred: str, value: str, is_donor: str,
-                         tag: str, seed: int, k: int = N_DONORS) -> DataFrame:
-    """(id, drawn value) for every non-donor row: one of the ``k`` donors nearest by prediction."""
-    donors = rows.where(F.col(is_donor)).select(group_col, id_col, pred, value)
-    numbered = row_numbers(donors, [group_col], pred, [id_col], out="_dr")
-    counts = value_prefix_sums(
-        rows.select(group_col, pred, F.col(is_donor).cast("int").alias("_d")), [group_col], pred, {"d": F.col("_d")}
-    ).select(group_col, pred, (F.col("d_below") + F.col("d")).alias("_le"))
-    recips = rows.where(~F.col(is_donor)).select(group_col, id_col, pred).join(counts, [group_col, pred], "left")
-    probes = recips.withColumn("_off", F.explode(F.sequence(F.lit(1 - k), F.lit(k)))).withColumn(
-        "_dr", F.col("_le") + F.col("_off")
+        df.select(id_col, group_col, *[F.col(c).cast("double").alias(c) for c in cols])
+        .join(F.broadcast(blocks), F.col(group_col).eqNullSafe(F.col("_group")))
+        .withColumn("_block", F.expr(f"pmod(xxhash64(`{id_col}`, {int(seed)}), _blocks)"))
+        .drop("_group", "_blocks")
     )
-    cand = probes.join(
-        numbered.select(group_col, "_dr", F.col(id_col).alias("_donor"), F.col(pred).alias("_dp"), F.col(value).alias("_dv")),
-        [group_col, "_dr"],
-        "inner",
-    )
-    near = Window.partitionBy(id_col).orderBy(F.abs(F.col(pred) - F.col("_dp")), "_donor")
-    top = cand.withColumn("_pos", F.row_number().over(near)).where(F.col("_pos") <= k)
-    n = top.groupBy(id_col).agg(F.max("_pos").alias("_n"))
-    pick = n.withColumn("_pos", (F.floor(keyed_uniform(tag, id_col, seed=seed) * F.col("_n")) + 1).cast("int"))
-    return pick.join(top, [id_col, "_pos"]).select(id_col, F.col("_dv").alias("_drawn"))
-
-
-def random_observed_starts(df: DataFrame, cols: list[str], group_col: str, id_col: str, seed: int) -> DataFrame:
-    """Every gap of ``cols`` filled with a keyed random observed value of the same group and column.
-
-    Works in long form, so all columns are started in one pass: observed cells are numbered at random
-    within (group, column), and each gap picks a number by its own keyed draw.
-    """
-    items = [F.struct(F.lit(c).alias("_c"), F.col(c).cast("double").alias("_v")) for c in cols]
-    long = df.select(id_col, group_col, F.inline(F.array(*items)))
-    obs = long.where(F.col("_v").isNotNull()).withColumn("_u", keyed_uniform("start", "_c", id_col, seed=seed))
-    obs = row_numbers(obs, [group_col, "_c"], "_u", [id_col], out="_i")
-    n = obs.groupBy(group_col, "_c").agg(F.count(F.lit(1)).alias("_n"))
-    gaps = long.where(F.col("_v").isNull()).join(n, [group_col, "_c"])
-    gaps = gaps.withColumn("_i", (F.floor(keyed_uniform("startpick", "_c", id_col, seed=seed) * F.col("_n")) + 1).cast("long"))
-    fills = gaps.join(obs.select(group_col, "_c", "_i", F.col("_v").alias("_s")), [group_col, "_c", "_i"])
-    wide = fills.groupBy(id_col).pivot("_c", cols).agg(F.first("_s"))
-    wide = wide.select(id_col, *[F.col(c).alias(f"_s_{c}") for c in cols])
-    out = df.join(wide, id_col, "left")
-    return out.withColumns({c: F.coalesce(F.col(c), F.col(f"_s_{c}")) for c in cols}).drop(*[f"_s_{c}" for c in cols])
-
-
-def impute_chained(df: DataFrame, cols: list[str], group_col: str = "g", id_col: str = "ptid",
-                   sweeps: int = N_SWEEPS, seed: int = 42) -> DataFrame:
-    """Fill the gaps of ``cols`` by chained equations with PMM; adds ``<col>_imputed`` flags."""
-    missing = {c: f"{c}_imputed" for c in cols}
-    work = df.withColumns({m: F.col(c).isNull() for c, m in missing.items()})
-    gaps = work.agg(*[F.count_if(F.col(missing[c])).alias(c) for c in cols]).first()
-    gappy = [c for c in cols if gaps[c] > 0]
-    work = random_observed_starts(work.checkpoint(), gappy, group_col, id_col, seed).checkpoint() if gappy else work
-    for s in range(sweeps):
-        for c in gappy:
-            others = [o for o in cols if o != c]
-            fit_rows = work.where(~F.col(missing[c]) & F.col(c).isNotNull())
-            for o in others:
-                fit_rows = fit_rows.where(F.col(o).isNotNull())
-            coef = grouped_least_squares(fit_rows, group_col, others, c)
-            if not coef:
-                continue
-            expr = None
-            for g, b in coef.items():
-                lin = F.lit(float(b[0]))
-                for o, bo in zip(others, b[1:]):
-                    lin = lin + F.lit(float(bo)) * F.col(o)
-                expr = F.when(F.col(group_col) == g, lin) if expr is None else expr.when(F.col(group_col) == g, lin)
-            rows = work.select(id_col, group_col, c, missing[c], expr.alias("_pred")).where(F.col("_pred").isNotNull())
-            rows = rows.withColumn("_donor", ~F.col(missing[c]))
-            drawn = nearest_donor_values(rows, group_col, id_col, "_pred", c, "_donor", f"pmm:{s}:{c}", seed)
-            # the step reads ``work`` twice (as the table and through the draws), so it is
-            # checkpointed at once; otherwise each column would double the plan
-            work = work.join(drawn, id_col, "left").withColumn(
-                c, F.when(F.col(missing[c]) & F.col("_drawn").isNotNull(), F.col("_drawn")).otherwise(F.col(c))
-            ).drop("_drawn").checkpoint()
-    return work
+    schema = rows.drop("_block").schema
+    for c in cols:
+        schema = schema.add(f"{c}_imputed", "boolean")
+
+    def fill(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values([id_col, *cols]).drop(columns="_block").reset_index(drop=True)
+        before = block[cols].to_numpy(dtype=float)
+        after = fill_block(before, sweeps, np.random.default_rng(zlib.crc32(repr((seed, *map(str, key))).encode())))
+        block[cols] = after
+        block[[f"{c}_imputed" for c in cols]] = np.isnan(before) & ~np.isnan(after)
+        return block
+
+    return rows.groupBy(group_col, "_block").applyInPandas(fill, schema)

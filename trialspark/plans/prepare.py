@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,11 +83,14 @@ def prepare_cohort(
     spark: SparkSession,
     root: str,
     out: str,
-    risk_scores: DataFrame | None = None,
+    score_risk: Callable[[DataFrame], DataFrame] | None = None,
     seed: int = 42,
     as_of: _dt.date | None = None,
 ) -> DataFrame:
-    """Run the preparation job and write ``<out>/analysis_ready_<yyyymmdd>``; return the written table."""
+    """Run the preparation job and write ``<out>/analysis_ready_<yyyymmdd>``; return the written table.
+
+    ``score_risk`` gives the risk scores of the corrected rows, so excluded participants train no model.
+    """
     parts = read_table(spark, root, "participants")
     raw_violations(parts).write.mode("errorifexists").parquet(os.path.join(out, "checks", "raw_cohort"))
 
@@ -124,8 +128,8 @@ def prepare_cohort(
     base = base.join(design.select("ptid", *DESIGN_OUT), "ptid", "left")
     base = base.join(_marker_columns(patched, limits), "ptid", "left")
     base = base.join(add_late_assay(spark, root), "ptid", "left")
-    if risk_scores is not None:
-        base = base.join(risk_scores.select("ptid", "risk_score", "standardized_risk_score"), "ptid", "left")
+    if score_risk is not None:
+        base = base.join(score_risk(cur).select("ptid", "risk_score", "standardized_risk_score"), "ptid", "left")
 
     staged = os.path.join(out, "stages", "joined")
     base.write.mode("errorifexists").parquet(staged)
@@ -149,6 +153,7 @@ def prepare_cohort(
 
 def analysis_ready_cohort(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """The preparation job with baseline risk scores from the cross-validated ensemble."""
-    from trialspark.plans.risk import risk_score_baseline
+    from trialspark.plans.risk import BaselineRun
 
-    return prepare_cohort(spark, root, run_folder(spark, "analysis_ready"), risk_score_baseline(spark, root, seed), seed)
+    out = run_folder(spark, "analysis_ready")
+    return prepare_cohort(spark, root, out, lambda rows: BaselineRun(spark, rows, os.path.join(out, "risk"), seed).scores(), seed)

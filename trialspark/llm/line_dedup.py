@@ -70,7 +70,7 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def line_keys(docs: DataFrame) -> DataFrame:
-    """The bands of all distinct lines: ``key, node``."""
+    """The bands of all distinct lines: ``key, most, size, node``, with equal sizes, as a band holds for any size."""
 
     def run(batches):
         seen: set[int] = set()
@@ -83,7 +83,8 @@ def line_keys(docs: DataFrame) -> DataFrame:
                     [pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(nodes[new], BANDS))], ["key", "node"]
                 )
 
-    return docs.select("text").mapInArrow(run, "key long, node long")
+    one = F.lit(1).cast("long")
+    return docs.select("text").mapInArrow(run, "key long, node long").select("key", one.alias("most"), one.alias("size"), "node")
 
 
 def line_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Similarity self-join of documents on their word shingles, exact at a Jaccard threshold.
 
-1. Every text becomes a sorted array of 48-bit shingle hashes and a parity bitmap whose width follows
-   the size of the set (its size band). Texts with the same set share one *node*.
-2. All shingles are counted in a fixed number of hash bins, which orders them from rare to frequent.
+1. All shingles are counted in a fixed number of hash bins, which orders them from rare to frequent.
    Two sets that reach the threshold share a shingle among the rarest ``(1 - threshold)`` of each, so
    only that prefix is shuffled. Frequent shingles stand last and seldom become keys.
+2. Texts with the same set share one *node*. Nodes that meet under a key, and could reach the threshold
+   by their sizes and the key's place in them, get a sorted array of 48-bit shingle hashes and a parity
+   bitmap whose width follows the size of the set (its size band). Reading the texts once more for
+   these takes less than storing the arrays of all texts.
 3. Nodes that meet under a key are compared in tiles of compatible sizes, by bitmaps first and by
    their sorted arrays where the bitmaps leave it open (``overlap``).
 """
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialspark.llm.components import connected_components
-from trialspark.llm.overlap import HASH_BITS, meetings, pack, parity_bitmap, similar_nodes, unpack
+from trialspark.llm.overlap import HASH_BITS, in_filter, meetings, node_filter, pack, parity_bitmap, similar_nodes
 from trialspark.llm.storage import stored
 from trialspark.llm.text import mix, shingle_hashes, text_blocks, word_hashes
 
@@ -31,61 +33,31 @@ BIN_BITS = 20
 _SLICES = 16
 
 
-def document_sets(docs: DataFrame, k: int = SHINGLE_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: ``doc_id, n_shingles, node, grams, bits``.
-
-    ``node`` identifies the set; it is null for texts without words. A task gives ``grams`` and
-    ``bits`` only with the first document of each node that it sees.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in batches:
-            for first, data, bounds in text_blocks(batch.column(1)):
-                runs, begins = shingle_hashes(*word_hashes(data, bounds), k)
-                runs >>= np.uint64(64 - HASH_BITS)
-                sizes, nodes, grams, bits = [], [], [], []
-                for i in range(len(begins) - 1):
-                    own = np.unique(runs[begins[i] : begins[i + 1]])
-                    node = int(mix(own + np.uint64(1)).sum().view(np.int64)) if len(own) else None
-                    new = node is not None and node not in seen
-                    seen.add(node)
-                    sizes.append(len(own))
-                    nodes.append(node)
-                    grams.append(pack(own) if new else None)
-                    bits.append(parity_bitmap(own) if new else None)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0)[first : first + len(sizes)],
-                        pa.array(sizes, pa.int64()),
-                        pa.array(nodes, pa.int64()),
-                        pa.array(grams, pa.binary()),
-                        pa.array(bits, pa.binary()),
-                    ],
-                    ["doc_id", "n_shingles", "node", "grams", "bits"],
-                )
-
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-        run, "doc_id long, n_shingles long, node long, grams binary, bits binary"
-    )
+def _text_sets(column: pa.Array, k: int, seen: set[int]):
+    """Blocks of a column of texts: first row, each row's sorted shingle hashes, its node, and whether the node is new to ``seen``."""
+    for first, data, bounds in text_blocks(column):
+        runs, begins = shingle_hashes(*word_hashes(data, bounds), k)
+        runs >>= np.uint64(64 - HASH_BITS)
+        sets = [np.unique(runs[a:b]) for a, b in zip(begins[:-1], begins[1:])]
+        nodes = [int(mix(own + np.uint64(1)).sum().view(np.int64)) if len(own) else None for own in sets]
+        new = []
+        for node in nodes:
+            new.append(node is not None and node not in seen)
+            seen.add(node)
+        yield first, sets, nodes, new
 
 
-def _flat_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All hashes of a column of packed sets, and where each row's begin."""
-    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
-    data = column.buffers()[2]
-    flat = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data is not None else np.zeros(0, np.uint8)
-    return unpack(flat), (offsets - offsets[0]).astype(np.int64) // 6
-
-
-def shingle_ranks(sets: DataFrame) -> np.ndarray:
-    """The place of each hash bin in the order from rare to frequent, counted over all documents."""
+def shingle_ranks(texts: DataFrame, k: int = SHINGLE_WORDS) -> np.ndarray:
+    """The place of each hash bin in the order from rare to frequent, counted over all texts."""
     shift, width = np.uint64(HASH_BITS - BIN_BITS), (1 << BIN_BITS) // _SLICES
 
     def count(batches):
-        total = np.zeros(1 << BIN_BITS, np.int64)
+        total, seen = np.zeros(1 << BIN_BITS, np.int64), set()
         for batch in batches:
-            total += np.bincount((_flat_hashes(batch.column(0))[0] >> shift).astype(np.int64), minlength=len(total))
+            for _, sets, _, new in _text_sets(batch.column(0), k, seen):
+                own = [x for x, first in zip(sets, new) if first]
+                if own:
+                    total += np.bincount((np.concatenate(own) >> shift).astype(np.int64), minlength=len(total))
         packed = [zlib.compress(part.tobytes(), 1) for part in total.reshape(_SLICES, width)]
         yield pa.RecordBatch.from_pydict({"slice": pa.array(range(_SLICES), pa.int32()), "counts": packed})
 
@@ -99,8 +71,7 @@ def shingle_ranks(sets: DataFrame) -> np.ndarray:
         )
 
     schema = "slice int, counts binary"
-    parts = sets.select("grams").where("grams is not null").mapInArrow(count, schema)
-    rows = parts.repartition(_SLICES, "slice").mapInArrow(add, schema).collect()
+    rows = texts.select("text").mapInArrow(count, schema).repartition(_SLICES, "slice").mapInArrow(add, schema).collect()
     counts = np.zeros((_SLICES, width), np.int64)
     for part, data in rows:
         counts[part] = np.frombuffer(data, np.int64)
@@ -109,28 +80,64 @@ def shingle_ranks(sets: DataFrame) -> np.ndarray:
     return ranks
 
 
-def prefix_keys(sets: DataFrame, ranks: np.ndarray, percent: int = THRESHOLD_PERCENT) -> DataFrame:
-    """The rarest shingles of each node, as many as any partner at the threshold must meet: ``key, node``."""
+def prefix_keys(texts: DataFrame, ranks: np.ndarray, k: int = SHINGLE_WORDS, percent: int = THRESHOLD_PERCENT) -> DataFrame:
+    """The rarest shingles of each node, as many as any partner at the threshold must meet: ``key, most, size, node``.
+
+    If two sets share no rarer shingle than the one at place ``i`` of a set of ``n``, they share at most
+    ``n - i``. So a partner that is first met there has at most ``most`` members.
+    """
     shift = np.uint64(HASH_BITS - BIN_BITS)
-    shared = sets.sparkSession.sparkContext.broadcast(ranks)
+    shared = texts.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches):
-        low = (np.uint64(1) << shift) - np.uint64(1)
+        low, seen = (np.uint64(1) << shift) - np.uint64(1), set()
         for batch in batches:
-            flat, begins = _flat_hashes(batch.column(1))
-            ordered = (shared.value[flat >> shift] << shift) | (flat & low)
-            nodes, keys, counts = batch.column(0).to_numpy(), [], []
-            for i in range(len(nodes)):
-                own = ordered[begins[i] : begins[i + 1]]
-                size = len(own) - -(-percent * len(own) // 100) + 1
-                keys.append(np.partition(own, size - 1)[:size])
-                counts.append(size)
-            if keys:
+            for _, sets, nodes, new in _text_sets(batch.column(0), k, seen):
+                keys, most, kept = [], [], [i for i, first in enumerate(new) if first]
+                for i in kept:
+                    own = (shared.value[sets[i] >> shift] << shift) | (sets[i] & low)
+                    size = len(own) - -(-percent * len(own) // 100) + 1
+                    keys.append(np.sort(np.partition(own, size - 1)[:size]))
+                    most.append(((100 + percent) * (len(own) - np.arange(size)) - percent * len(own)) // percent)
+                if kept:
+                    counts = [len(x) for x in keys]
+                    columns = [
+                        # the bytes that change from row to row stand together, which compresses best
+                        (np.concatenate(keys) << np.uint64(64 - HASH_BITS)).view(np.int64),
+                        np.concatenate(most),
+                        np.repeat([len(sets[i]) for i in kept], counts),
+                        np.repeat([nodes[i] for i in kept], counts),
+                    ]
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "most", "size", "node"])
+
+    return texts.select("text").mapInArrow(run, "key long, most long, size long, node long")
+
+
+def document_sets(texts: DataFrame, nodes: DataFrame, k: int = SHINGLE_WORDS) -> DataFrame:
+    """Per document: ``doc_id, n, node, grams, bits``.
+
+    ``node`` identifies the set; it is null for texts without words. ``grams`` and ``bits`` are given
+    for (at least) the asked ``nodes``, by each task only with the first document of a node that it sees.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(node_filter(nodes))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for first, sets, own, new in _text_sets(batch.column(1), k, seen):
+                wanted = np.array(new) & in_filter(shared.value, np.array([x or 0 for x in own], np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(nodes, counts))], ["key", "node"]
+                    [
+                        batch.column(0)[first : first + len(sets)],
+                        pa.array([len(x) for x in sets], pa.int64()),
+                        pa.array(own, pa.int64()),
+                        pa.array([pack(x) if w else None for x, w in zip(sets, wanted)], pa.binary()),
+                        pa.array([parity_bitmap(x) if w else None for x, w in zip(sets, wanted)], pa.binary()),
+                    ],
+                    ["doc_id", "n", "node", "grams", "bits"],
                 )
 
-    return sets.where("grams is not null").select("node", "grams").mapInArrow(run, "key long, node long")
+    return texts.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, node long, grams binary, bits binary")
 
 
 def ngram_components(
@@ -148,13 +155,14 @@ def ngram_components(
     Null, empty and blank texts have an empty set and stay alone. Repeated rows are returned as often
     as they come. Rows with a null id get a component too if their text has one, else null.
     """
-    sets = stored(document_sets(docs, k, id_col, text_col), "shingle_sets")
-    met = stored(meetings(prefix_keys(sets, shingle_ranks(sets), percent)), "shingle_meetings")
-    links = similar_nodes(met, sets.withColumnRenamed("n_shingles", "n"), percent)
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    met = stored(meetings(prefix_keys(texts, shingle_ranks(texts, k), k, percent)), "shingle_meetings")
+    sets = stored(document_sets(texts, met.select("node").union(met.select("first")), k), "shingle_sets")
+    links = similar_nodes(met, sets, percent)
     ids = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("id"))
     edges = links.join(ids.toDF("a", "x"), "a").join(ids.toDF("b", "y"), "b").select("x", "y")
     found = connected_components(edges, "x", "y").toDF("id", "component")
     classes = ids.join(found, "id", "left").select("node", F.coalesce("component", "id").alias("component"))
-    return sets.select("doc_id", "n_shingles", "node").join(classes, "node", "left").select(
+    return sets.select("doc_id", F.col("n").alias("n_shingles"), "node").join(classes, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from trialspark.llm.components import connected_components
 from trialspark.llm.storage import stored
+from trialspark.llm.text import mix
 
 #: Bits of a hash in a set.
 HASH_BITS = 48
@@ -44,29 +45,45 @@ def parity_bitmap(hashes: np.ndarray) -> bytes:
 
 
 def meetings(keys: DataFrame) -> DataFrame:
-    """For every key that several nodes hold, each but the first with the first and the one before: ``key, first, before, node``."""
+    """Groups the nodes that hold the same key, split where no partners can stand on both sides.
+
+    ``keys`` has ``key, most, size, node``: a partner met under this key has at most ``most`` members.
+    In order of size, a group ends before a node that is too large for all nodes ahead of it. Returns each
+    node but the first of its group: ``key, first, first_size, before, node, size``, with a key for each
+    group, and ``to_first`` and ``to_before``, which tell if the node may be a partner of these two.
+    """
 
     def run(batches):
-        last_key, last_first, last_node = None, 0, 0
+        last_key, reach = None, 0
+        first, last = np.zeros(3, np.int64), np.zeros(3, np.int64)
         for batch in batches:
-            key, node = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            key = batch.column(0).to_numpy()
             if not len(key):
                 continue
-            new = np.ones(len(key), bool)
-            new[1:] = key[1:] != key[:-1]
-            new[0] = key[0] != last_key
+            rows = np.stack([batch.column(i).to_numpy() for i in (3, 2, 1)])
+            node, size, most = rows
+            base = np.cumsum(np.concatenate([[key[0] != last_key], key[1:] != key[:-1]])).astype(np.int64) << 40
+            reached = np.maximum.accumulate(np.concatenate([[reach], most + base]))
+            new = reached[:-1] < size + base
             at = np.maximum.accumulate(np.where(new, np.arange(len(key)), -1))
-            first = np.where(at < 0, last_first, node[at])
-            before = np.concatenate([[last_node], node[:-1]])
-            keep = (node != first) & (new | (node != before))
-            last_key, last_first, last_node = key[-1], first[-1], node[-1]
-            yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (key, first, before, node)], ["key", "first", "before", "node"])
+            firsts = np.where(at < 0, first[:, None], rows[:, at])
+            before = np.concatenate([last[:, None], rows[:, :-1]], axis=1)
+            near = [(size <= other[2]) & (other[1] <= most) for other in (firsts, before)]
+            last_key, reach, first, last = key[-1], reached[-1] - base[-1], firsts[:, -1], rows[:, -1]
+            group = key ^ mix(firsts[0].astype(np.uint64)).view(np.int64)
+            keep = ~new & (node != firsts[0]) & (node != before[0])
+            columns = [group, firsts[0], firsts[1], before[0], node, size, *near]
+            yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in columns], names)
 
-    return keys.repartition("key").sortWithinPartitions("key", "node").mapInArrow(run, "key long, first long, before long, node long")
+    names = ["key", "first", "first_size", "before", "node", "size", "to_first", "to_before"]
+    schema = "key long, first long, first_size long, before long, node long, size long, to_first boolean, to_before boolean"
+    return keys.repartition("key").sortWithinPartitions("key", "size", "node").mapInArrow(run, schema)
 
 
 #: Members of one packed side of a tile, on average.
 TILE_MEMBERS = 256
+#: Nodes of a key that are put into one random order, on average.
+RING_MEMBERS = 4096
 
 
 def _folded(bits: bytes, width: int) -> np.ndarray:
@@ -155,20 +172,18 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _tiles(met: DataFrame, marks: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    """Packs the nodes under each key that still joins several parts, and pairs packs of compatible sizes.
+def _mixed_members(met: DataFrame, parts: DataFrame) -> DataFrame:
+    """The nodes under each key that still joins several parts: ``key, node, size, part, n``, with ``n`` nodes under the key.
 
-    Keys with two nodes are settled, and of several keys with the same nodes one is enough. A key is
-    also spared if all its nodes have the same other key as their most crowded one, for they meet there:
-    the shingles of a passage that many texts share come down to a few keys that way.
-    Packs hold nodes of one size band; a band spans the size ratio of the threshold, so linked nodes
-    stand in the same band or in neighbouring ones. Large bands are spread over several packs.
+    Keys with two nodes are settled, and of several keys with the same nodes one is enough. A key is also spared if all its nodes have the same
+    other key as their most crowded one, for they meet there: the shingles of a passage that many texts
+    share come down to a few keys that way.
     """
-    members = (
-        met.select("key", F.col("first").alias("node")).union(met.select("key", "node")).distinct()
-        .join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    members = stored(
+        met.select("key", F.col("first").alias("node"), F.col("first_size").alias("size")).union(met.select("key", "node", "size")).distinct()
+        .join(parts, "node", "left").withColumn("part", F.coalesce("part", "node")),
+        "key_members",
     )
-    members = stored(members, "key_members")
     mixed = (
         members.groupBy("key")
         .agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n"), F.expr("bit_xor(xxhash64(node))").alias("who"))
@@ -177,21 +192,40 @@ def _tiles(met: DataFrame, marks: DataFrame, parts: DataFrame, percent: int) ->
         .agg(F.min("key").alias("key"))
     )
     most = members.join(mixed, "key").withColumn("most", F.max(F.struct("n", "key")).over(Window.partitionBy("node")))
-    needed = stored(
-        most.groupBy("key").agg(F.min("most").alias("low"), F.max("most").alias("high")).where("low < high or low.key = key").select("key"),
-        "needed_keys",
-    )
-    members = (
-        members.join(needed, "key").join(marks, "node")
-        .withColumn("band", F.floor(F.log("size") / F.log(F.lit(100.0 / percent)) + 1e-9))
+    needed = most.groupBy("key").agg(F.min("most").alias("low"), F.max("most").alias("high"), F.first("n").alias("n"))
+    needed = needed.where("low < high or low.key = key").select("key", "n")
+    return stored(members.join(needed, "key"), "mixed_members")
+
+
+def _chance_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs each node with the one before it in a random order of its key, if they lie in different parts: ``a, b``.
+
+    The order differs from key to key, so a node that shares many keys with a large group of copies gets
+    many partners in it, and hardly any node of such a group stays apart.
+    """
+    order = Window.partitionBy("key", F.expr(f"pmod(xxhash64(node), ceil(n / {RING_MEMBERS}))")).orderBy(F.xxhash64("node", "key"))
+    pairs = members.select("node", "size", "part", F.lag(F.struct("node", "size", "part")).over(order).alias("other"))
+    fits = 100 * F.least("size", "other.size") >= percent * F.greatest("size", "other.size")
+    return pairs.where((F.col("part") != F.col("other.part")) & fits).select(
+        F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")
     )
+
+
+def _tiles(members: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """Packs the nodes under each key and pairs packs of compatible sizes.
+
+    Packs hold nodes of one size band; a band spans the size ratio of the threshold, so linked nodes
+    stand in the same band or in neighbouring ones. Large bands are spread over several packs.
+    """
+    members = members.withColumn("band", F.floor(F.log("size") / F.log(F.lit(100.0 / percent)) + 1e-9))
     packs = members.groupBy("key", "band").agg(F.ceil(F.count("*") / TILE_MEMBERS).alias("packs"))
     packed = (
-        members.join(packs, ["key", "band"])
+        members.join(packs, ["key", "band"]).join(marks.select("node", "bits"), "node")
         .groupBy("key", "band", F.expr("pmod(xxhash64(node), packs)").alias("pack"))
         .agg(F.collect_list(F.struct("node", "part", "size", "bits")).alias("members"))
     )
-    left = packed.withColumn("near", F.explode(F.array(F.col("band"), F.col("band") + 1))).toDF("key", "own", "pack", "one", "band")
+    left = packed.withColumn("near", F.explode(F.array(F.col("band"), F.col("band") + 1))).select("key", "band", "pack", "members", "near")
+    left = left.toDF("key", "own", "pack", "one", "band")
     right = packed.toDF("key", "band", "other", "two")
     return left.join(right, ["key", "band"]).where("own < band or pack <= other").select("one", "two")
 
@@ -209,9 +243,16 @@ def similar_nodes(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         alone = F.array(F.struct("node", F.col("node").alias("part"), "size", "bits"))
         return marks.select(F.col("node").alias(side), alone.alias(f"{side}_"))
 
-    near = met.select("first", "node").union(met.select("before", "node")).distinct()
-    stars = near.join(member("first"), "first").join(member("node"), "node").select("first_", "node_")
-    links = stored(_linked(stored(_tile_candidates(stars, percent), "pairs"), sets, percent), "links")
-    parts = connected_components(links).toDF("node", "part")
-    more = _linked(stored(_tile_candidates(_tiles(met, marks, parts, percent), percent), "pairs"), sets, percent)
-    return links.unionByName(more)
+    def linked(pairs: DataFrame) -> DataFrame:
+        sides = pairs.distinct().join(member("a"), "a").join(member("b"), "b").select("a_", "b_")
+        return stored(_linked(stored(_tile_candidates(sides, percent), "pairs"), sets, percent), "links")
+
+    def parts(links: DataFrame) -> DataFrame:
+        return connected_components(links).toDF("node", "part")
+
+    near = met.where("to_first").select("first", "node").union(met.where("to_before").select("before", "node"))
+    links = linked(near.select(F.least("first", "node").alias("a"), F.greatest("first", "node").alias("b")))
+    members = _mixed_members(met, parts(links))
+    links = links.unionByName(linked(_chance_pairs(members, percent)))
+    members = _mixed_members(met, parts(links))
+    return links.unionByName(_linked(stored(_tile_candidates(_tiles(members, marks, percent), percent), "pairs"), sets, percent))

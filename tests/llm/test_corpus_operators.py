@@ -90,6 +90,21 @@ def test_repeated_lines_keep_the_first_of_alike_lines(spark):
     assert {r.doc_id: r.text for r in without_lines(docs, found).collect()}[1] == "short"
 
 
+def test_alike_lines_are_found_among_many_that_share_their_bands(spark):
+    rng = random.Random(11)
+    common = "".join(rng.choice("abcdefghij ") for _ in range(97))
+    lines = []
+    for _ in range(300):  # made-up families of two; all lines begin alike, but only those of a family reach the threshold
+        family = common + "".join(rng.choice("klmnopqrst0123456789") for _ in range(9))
+        lines += [family + "".join(rng.choice("uvwxyz") for _ in range(9)) for _ in range(2)]
+    sets = [{line[i : i + 8] for i in range(len(line) - 7)} for line in lines]
+    links = [(a, b) for b in range(len(sets)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    roots = _roots(range(len(lines)), links)
+    got = repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).where("size(repeated) > 0")
+    assert sorted(r.doc_id for r in got.collect()) == [i for i, root in roots.items() if i != root]
+    assert len(set(roots.values())) > 250
+
+
 def test_toxic_sentences_are_learnt_from_document_labels(spark):
     rng, rows = random.Random(5), []
     for i in range(600):

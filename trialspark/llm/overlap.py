@@ -215,9 +215,10 @@ def _tiles(members: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
     """Packs the nodes under each key and pairs packs of compatible sizes.
 
     Packs hold nodes of one size band; a band spans the size ratio of the threshold, so linked nodes
-    stand in the same band or in neighbouring ones. Large bands are spread over several packs.
+    stand in the same band or in neighbouring ones. Large bands are spread over several packs. Sizes come
+    from ``marks``, as keys may hold for any size.
     """
-    members = members.withColumn("band", F.floor(F.log("size") / F.log(F.lit(100.0 / percent)) + 1e-9))
+    members = members.drop("size").join(marks.select("node", "size"), "node").withColumn("band", F.floor(F.log("size") / F.log(F.lit(100.0 / percent)) + 1e-9))
     packs = members.groupBy("key", "band").agg(F.ceil(F.count("*") / TILE_MEMBERS).alias("packs"))
     packed = (
         members.join(packs, ["key", "band"]).join(marks.select("node", "bits"), "node")

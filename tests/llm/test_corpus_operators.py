@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from trialspark.llm import decontamination
 from trialspark.llm.components import connected_components
 from trialspark.llm.decontamination import find_contaminated, without_contaminated
 from trialspark.llm.license_scan import PHRASES, compile_template, scan_licenses
@@ -245,3 +246,20 @@ def test_benchmark_items_are_found_and_clean_texts_left_alone(spark):
     assert sorted((r.doc_id, r.item_id) for r in find_contaminated(docs, benchmark).collect()) == [(i, i) for i in range(30)]
     assert without_contaminated(docs, benchmark).count() == 30 + len(ODD)
     assert find_contaminated(docs, benchmark.where("item_id > 35")).count() == 0
+
+
+def test_benchmark_matches_do_not_depend_on_the_parts_of_the_index(spark, monkeypatch):
+    rng = random.Random(9)
+    usual = _words(rng, 60)
+    items = [(i, " ".join(rng.choice(usual) if rng.random() < 0.6 else _words(rng, 1)[0] for _ in range(30))) for i in range(80)]
+    rows = []
+    for i, text in items:  # made-up copies in which about a quarter of the words is replaced
+        rows.append((i, " ".join(_words(rng, 1)[0] if rng.random() < 0.25 else word for word in text.split()), "a"))
+    docs, benchmark = spark.createDataFrame(rows, DOCS), spark.createDataFrame([*items, (90, None)], "item_id long, text string")
+
+    def found():
+        return {(r.doc_id, r.item_id): r.score for r in find_contaminated(docs, benchmark, overlap=0.0).collect()}
+
+    whole = found()
+    monkeypatch.setattr(decontamination, "MAX_INDEX_ITEMS", 20)
+    assert found() == pytest.approx(whole) and 10 < len(whole) < 70

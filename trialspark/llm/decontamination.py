@@ -12,7 +12,7 @@ as contaminated when the document holds most of the item's question and most of
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialspark.llm.storage import stored
 from trialspark.llm.text import ALPHANUMERIC, hash_words, shingle_hashes, text_blocks, word_hashes
 
 PASSAGE_WORDS = 64
@@ -120,15 +121,33 @@ def _part(text: str) -> tuple[int, np.ndarray]:
     return k, _runs(words, k)
 
 
-def build_index(items: list[tuple[int, str]]) -> BenchmarkIndex | None:
-    """BM25 index of (id, text) items; None if no item has a word."""
+def _entries(words: np.ndarray) -> list[np.ndarray]:
+    """The words of an item in entries of at most half a passage."""
+    return np.array_split(words, -(-2 * len(words) // PASSAGE_WORDS)) if len(words) else []
+
+
+@dataclass(frozen=True)
+class WordCounts:
+    """Number and mean length of all entries of a benchmark, and how many of them hold each of the sorted ``words``."""
+
+    entries: int
+    length: float
+    words: np.ndarray
+    holders: np.ndarray
+
+
+def build_index(items: list[tuple[int, str]], counts: WordCounts | None = None) -> BenchmarkIndex | None:
+    """BM25 index of (id, text) items; None if no item has a word.
+
+    If the items are a part of a benchmark, ``counts`` holds their words as counted over the whole of it.
+    """
     known, item_of, hashes, entry = [], [], [], []
     for item, text in items:
         words = hash_words(text or "", ALPHANUMERIC)
         if not len(words):
             continue
         known.append((item, *map(_part, question_and_answer(text))))
-        for piece in np.array_split(words, -(-2 * len(words) // PASSAGE_WORDS)):
+        for piece in _entries(words):
             hashes.append(piece)
             entry.append(np.full(len(piece), len(item_of)))
             item_of.append(len(known) - 1)
@@ -138,10 +157,12 @@ def build_index(items: list[tuple[int, str]]) -> BenchmarkIndex | None:
     entry, n = np.concatenate(entry), len(item_of)
     cells, times = np.unique(word * n + entry, return_counts=True)
     word, entry = cells // n, cells % n
-    holders = np.bincount(word)
     length = np.bincount(entry, times)
-    rarity = np.log1p((n - holders + 0.5) / (holders + 0.5))
-    score = rarity[word] * times * (_K1 + 1) / (times + _K1 * (1 - _B + _B * length[entry] / length.mean()))
+    if counts is None:
+        counts = WordCounts(n, length.mean(), vocabulary, np.bincount(word))
+    holders = counts.holders[np.searchsorted(counts.words, vocabulary)]
+    rarity = np.log1p((counts.entries - holders + 0.5) / (holders + 0.5))
+    score = rarity[word] * times * (_K1 + 1) / (times + _K1 * (1 - _B + _B * length[entry] / counts.length))
     score /= np.bincount(entry, score)[entry]
     most = np.zeros(len(vocabulary))
     np.maximum.at(most, word, score)
@@ -235,13 +256,43 @@ def without_contaminated(
     return docs
 
 
+def _word_counts(items: DataFrame) -> Callable[[int], WordCounts]:
+    """Counts the words of all items (``part, text``); gives them for the words of one part, so that no part needs all words."""
+
+    def run(batches):
+        for batch in batches:
+            parts, lengths, words = [], [], []
+            for part, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                for piece in _entries(hash_words(text or "", ALPHANUMERIC)):
+                    parts.append(part)
+                    lengths.append(len(piece))
+                    words.append(np.unique(piece).view(np.int64))
+            columns = [pa.array(parts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(words, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "length", "words"])
+
+    entries = stored(items.select("part", "text").mapInArrow(run, "part long, length long, words array<long>"), "benchmark_entries")
+    n, length = entries.agg(F.count("*"), F.avg("length")).first()
+    held = entries.select("part", F.explode("words").alias("word")).groupBy("word")
+    held = stored(held.agg(F.count("*").alias("holders"), F.collect_set("part").alias("parts")), "benchmark_words")
+
+    def of_part(number: int) -> WordCounts:
+        own = held.where(F.array_contains("parts", F.lit(number).cast("long"))).select("word", "holders").toArrow()
+        words = own.column("word").to_numpy().view(np.uint64)
+        order = np.argsort(words)
+        return WordCounts(n, length, words[order], own.column("holders").to_numpy()[order])
+
+    return of_part
+
+
 def _indexes(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[BenchmarkIndex]:
-    """One index per part of the benchmark, so that none outgrows a task."""
+    """One index per part of the benchmark, so that none outgrows a task; scores do not depend on the parts."""
     items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(text_col).alias("text"))
     parts = items.count() // MAX_INDEX_ITEMS + 1
+    items = items.withColumn("part", F.pmod(F.xxhash64("item", "text"), F.lit(parts).cast("long")))
+    counts = _word_counts(items) if parts > 1 else lambda number: None
     for number in range(parts):
-        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == number).orderBy("item", "text").collect()
-        index = build_index([tuple(x) for x in part])
+        part = items.where(F.col("part") == number).orderBy("item", "text").select("item", "text").collect()
+        index = build_index([tuple(x) for x in part], counts(number))
         if index is not None:
             yield index
 

@@ -11,15 +11,12 @@ from pyspark.sql import functions as F
 
 from trialspark.llm.decontamination import without_contaminated
 from trialspark.llm.mixing import mix_sources
-from trialspark.llm.ngram_join import ngram_components
+from trialspark.llm.ngram_join import without_near_duplicates
 from trialspark.llm.queries import SHARDS, toxicity_model
 from trialspark.llm.sharding import place_on_shards
 from trialspark.llm.storage import stored
 from trialspark.llm.toxicity import without_toxic
 
-#: Up to this many ids (8 bytes each) are sent to all executors, which saves a shuffle of the texts.
-MAX_BROADCAST_IDS = 2_000_000
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the documents that the toxicity model accepts."""
@@ -27,11 +24,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    extra = stored(ngram_components(docs).where("component_id < doc_id").select("doc_id").distinct(), "extra_copies")
-    if extra.count() <= MAX_BROADCAST_IDS:
-        extra = F.broadcast(extra)
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one row of each group of near duplicates, that with the smallest id."""
+    return without_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from trialspark.llm import decontamination
 from trialspark.llm.components import connected_components
 from trialspark.llm.decontamination import find_contaminated, without_contaminated
@@ -80,6 +81,18 @@ def test_shingle_join_equals_all_pairs(spark):
     assert ngram_components(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    rng = random.Random(12)
+    a, b, c, d, e = (" ".join(_words(rng, 40)) for _ in range(5))
+    rows = [(1, a, "y"), (1, a, "x"), (1, a, "y"), (2, f"{a} end", "x")]  # repeated rows and a near copy
+    rows += [(None, b, "x"), (None, b, "x"), (None, f"{b} end", "x"), (None, c, "x"), (3, c, "x")]  # null ids
+    rows += [(4, d, "x"), (5, d, "x"), (5, e, "x"), (None, "", "x"), (None, "", "x"), (6, None, "x"), (6, None, "x")]  # a shared id, no words
+    got = [tuple(r) for r in drop_near_duplicates(spark, spark.createDataFrame(rows, DOCS), "").collect()]
+    assert [r for r in got if r[1] in (b, f"{b} end")] in ([(None, b, "x")], [(None, f"{b} end", "x")])
+    want = [(1, a, "x"), (3, c, "x"), (4, d, "x"), (5, e, "x"), *rows[-4:]]
+    assert sorted(map(str, (r for r in got if not (r[1] or "").startswith(b)))) == sorted(map(str, want))
+
+
 def test_repeated_lines_keep_the_first_of_alike_lines(spark):
     rng = random.Random(3)
     line = " ".join(_words(rng, 40))

@@ -31,6 +31,8 @@ THRESHOLD_PERCENT = 75
 #: Shingles are counted in this many hash bins (2 ** BIN_BITS); the table has this size for any corpus.
 BIN_BITS = 20
 _SLICES = 16
+#: Up to this many rows to remove (16 bytes each) are sent to all executors, which saves a shuffle of the texts.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def _text_sets(column: pa.Array, k: int, seen: set[int]):
@@ -114,30 +116,39 @@ def prefix_keys(texts: DataFrame, ranks: np.ndarray, k: int = SHINGLE_WORDS, per
 
 
 def document_sets(texts: DataFrame, nodes: DataFrame, k: int = SHINGLE_WORDS) -> DataFrame:
-    """Per document: ``doc_id, n, node, grams, bits``.
+    """Per document: the columns of ``texts`` but the text (all of them long), and ``n, node, grams, bits``.
 
     ``node`` identifies the set; it is null for texts without words. ``grams`` and ``bits`` are given
     for (at least) the asked ``nodes``, by each task only with the first document of a node that it sees.
     """
     shared = texts.sparkSession.sparkContext.broadcast(node_filter(nodes))
+    own_columns = [c for c in texts.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            for first, sets, own, new in _text_sets(batch.column(1), k, seen):
+            for first, sets, own, new in _text_sets(batch.column(len(own_columns)), k, seen):
                 wanted = np.array(new) & in_filter(shared.value, np.array([x or 0 for x in own], np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0)[first : first + len(sets)],
+                        *[batch.column(i)[first : first + len(sets)] for i in range(len(own_columns))],
                         pa.array([len(x) for x in sets], pa.int64()),
                         pa.array(own, pa.int64()),
                         pa.array([pack(x) if w else None for x, w in zip(sets, wanted)], pa.binary()),
                         pa.array([parity_bitmap(x) if w else None for x, w in zip(sets, wanted)], pa.binary()),
                     ],
-                    ["doc_id", "n", "node", "grams", "bits"],
+                    [*own_columns, "n", "node", "grams", "bits"],
                 )
 
-    return texts.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, node long, grams binary, bits binary")
+    schema = ", ".join(f"{c} long" for c in [*own_columns, "n", "node"]) + ", grams binary, bits binary"
+    return texts.select(*own_columns, "text").mapInArrow(run, schema)
+
+
+def _sets_and_links(texts: DataFrame, k: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The sets of all texts, and links ``a, b`` that join the nodes of near duplicates."""
+    met = stored(meetings(prefix_keys(texts, shingle_ranks(texts, k), k, percent)), "shingle_meetings")
+    sets = stored(document_sets(texts, met.select("node").union(met.select("first")), k), "shingle_sets")
+    return sets, similar_nodes(met, sets, percent)
 
 
 def ngram_components(
@@ -156,9 +167,7 @@ def ngram_components(
     as they come. Rows with a null id get a component too if their text has one, else null.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    met = stored(meetings(prefix_keys(texts, shingle_ranks(texts, k), k, percent)), "shingle_meetings")
-    sets = stored(document_sets(texts, met.select("node").union(met.select("first")), k), "shingle_sets")
-    links = similar_nodes(met, sets, percent)
+    sets, links = _sets_and_links(texts, k, percent)
     ids = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("id"))
     edges = links.join(ids.toDF("a", "x"), "a").join(ids.toDF("b", "y"), "b").select("x", "y")
     found = connected_components(edges, "x", "y").toDF("id", "component")
@@ -166,3 +175,38 @@ def ngram_components(
     return sets.select("doc_id", F.col("n").alias("n_shingles"), "node").join(classes, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
+
+
+def without_near_duplicates(
+    docs: DataFrame,
+    k: int = SHINGLE_WORDS,
+    percent: int = THRESHOLD_PERCENT,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """One row, with all its columns, of each group of near duplicates, and all rows without words.
+
+    Groups are those of ``ngram_components``, but joined by texts only, so an id that several texts share
+    links nothing. The row with the smallest id stays; null ids come last. Rows are told apart by id and
+    text; of those equal in both, the one with the smallest other columns stays.
+    """
+    doc_id, text = F.col(id_col).cast("long"), F.col(text_col).cast("string")
+    sets, links = _sets_and_links(docs.select(doc_id.alias("doc_id"), F.xxhash64(text).alias("digest"), text.alias("text")), k, percent)
+    rows = sets.where("node is not null").select("node", F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "digest").alias("row"))
+    nodes = rows.groupBy("node").agg(F.min("row").alias("row"), F.count("*").alias("n"))
+    nodes = nodes.join(connected_components(links), "node", "left").withColumn("part", F.coalesce("component", "node"))
+    kept = nodes.groupBy("part").agg(F.min("row").alias("kept"), F.sum("n").alias("n")).where("n > 1")
+    copies = rows.join(nodes.select("node", "part").join(kept.select("part", "kept"), "part"), "node")
+    copies = copies.groupBy("row").agg(F.count("*").alias("n"), F.first(F.col("row") == F.col("kept")).alias("stays")).where("n > 1 or not stays")
+    copies = stored(copies.select(F.col("row.doc_id").alias("_id"), F.col("row.digest").alias("_digest"), "stays"), "extra_copies")
+
+    def sent(found: DataFrame) -> DataFrame:
+        return F.broadcast(found) if found.count() <= MAX_BROADCAST_ROWS else found
+
+    same = doc_id.eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_digest"))
+    others = docs.join(sent(copies), same, "left_anti")
+    repeated = copies.where("stays")
+    if repeated.isEmpty():
+        return others
+    one = docs.join(sent(repeated), same).groupBy("_id", "_digest").agg(F.min(F.struct(*docs.columns)).alias("one"))
+    return others.unionByName(one.select("one.*"))

@@ -11,7 +11,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` as Parquet to a new shared folder and reads it back.
 
     Later steps then read files instead of repeating the work, also after the loss of an executor.
+    ``discard`` removes the files again.
     """
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.stored_path = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Removes the files of tables that ``stored`` returned, once nothing reads them any more."""
+    for table in tables:
+        spark = table.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(table.stored_path)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import drop_near_duplicates
+from corpus_pipeline import drop_near_duplicates, mix
 from trialspark.llm import decontamination
 from trialspark.llm.components import connected_components
 from trialspark.llm.decontamination import find_contaminated, without_contaminated
@@ -276,3 +276,35 @@ def test_benchmark_matches_do_not_depend_on_the_parts_of_the_index(spark, monkey
     whole = found()
     monkeypatch.setattr(decontamination, "MAX_INDEX_ITEMS", 20)
     assert found() == pytest.approx(whole) and 10 < len(whole) < 70
+
+
+def test_lines_of_windows_files_and_of_texts_that_share_an_id(spark):
+    rows = [(1, "kept line\r\nonly here\r\n"), (2, "kept line\nb\ra"), (2, "a"), (None, "a\nkept line"), (2, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = repeated_lines(docs)
+    got = {(r.doc_id, r.n_lines, tuple(r.repeated)) for r in found.collect()}
+    assert got == {(1, 2, ()), (2, 2, (0,)), (2, 1, ()), (None, 2, (0, 1))} and found.count() == 4
+    assert sorted((str(r.doc_id), r.text) for r in without_lines(docs, found).collect()) == [
+        ("1", "kept line\r\nonly here\r\n"), ("2", "a"), ("2", "a"), ("2", "b\ra"), ("None", "")
+    ]
+
+
+def test_mixing_draws_rows_without_an_id_one_by_one_and_keeps_foreign_columns(spark):
+    rows = [(None, f"text number {i} of the mix", "s", i) for i in range(400)] + [(i, "other words here", "t", i) for i in range(400)] + [(7, "x " * 9, "u", 1)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _copies int")
+    out = mix(spark, docs, "")
+    assert out.columns == docs.columns
+    taken = {r.source: r.n for r in out.groupBy("source").agg(F.sum(F.size(F.split("text", " "))).alias("n")).collect()}
+    want = {r.source_size: r.target for r in mix_sources(docs).select("source_size", "target").distinct().collect()}
+    assert abs(taken["s"] - want[2400]) <= 6 and abs(taken["t"] - want[1200]) <= 3
+
+
+def test_corpus_operators_on_empty_tables(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, source string, lang string")
+    labelled = spark.createDataFrame([], "doc_id long, text string, toxic int")
+    assert score_toxicity(docs, train_toxicity(labelled)).count() == 0
+    for job in (scan_licenses, repeated_lines, ngram_components, mix_sources):
+        assert job(docs).count() == 0
+    assert place_on_shards(docs.select("doc_id"), ["a", "b"]).count() == 0
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    assert nearest_vectors(vectors, F.col("vec_id") % 100 == 0).count() == 0

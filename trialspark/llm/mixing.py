@@ -57,11 +57,11 @@ def mix_sources(
     text_col: str = "text",
     source_col: str = "source",
 ) -> DataFrame:
-    """How often the mix takes each document: ``doc_id, size, source_size, target, copies, taken``.
+    """How often the mix takes each document: ``doc_id, size, source_size, target, copies, taken, text_hash``.
 
     ``weights`` turns a table with one row per ``source`` into one that also has a ``weight``.
     Reruns give the same mix whatever the partitioning. Null and empty texts have size 0 and are
-    never needed for a budget. Null is a source of its own. Repeated rows are drawn together. Without
+    never needed for a budget. Null is a source of its own. Rows that repeat id and text are drawn together. Without
     any words all targets are 0.
     """
     sized = stored(
@@ -69,7 +69,8 @@ def mix_sources(
             F.col(id_col).alias("doc_id"),
             F.col(source_col).alias("source"),
             word_count(F.col(text_col)).alias("size"),
-            F.xxhash64(F.lit(seed), F.col(id_col).cast("string")).alias("key"),
+            F.xxhash64(F.col(text_col)).alias("text_hash"),
+            F.xxhash64(F.lit(seed), F.col(id_col).cast("string"), F.col(text_col)).alias("key"),
         ).withColumn("range", F.pmod(F.shiftright("key", 32), F.lit(RANGES)).cast("int")),
         "document_sizes",
     )
@@ -90,7 +91,7 @@ def mix_sources(
         .withColumnsRenamed({"source": "of", "range": "at"})
     )
     placed = sized.join(budgets, F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("at")))
-    inside = Window.partitionBy("source", "range").orderBy("key", "doc_id").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = Window.partitionBy("source", "range").orderBy("key", "doc_id", "text_hash").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     whole = placed.where(~F.col("cut")).withColumn("more", F.col("before") < F.col("rest"))
     # the middle of a document decides, so the words taken miss the budget by half a document at most
     split = (
@@ -102,5 +103,5 @@ def mix_sources(
     return (
         whole.unionByName(split)
         .withColumn("copies", (F.col("epochs") + F.when(F.col("more") & (F.col("size") > 0), 1).otherwise(0)).cast("int"))
-        .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), "text_hash")
     )

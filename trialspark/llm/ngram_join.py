@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from trialspark.llm.components import connected_components
 from trialspark.llm.overlap import HASH_BITS, in_filter, meetings, node_filter, pack, parity_bitmap, similar_nodes
-from trialspark.llm.storage import stored
+from trialspark.llm.storage import discard, free_name, stored
 from trialspark.llm.text import mix, shingle_hashes, text_blocks, word_hashes
 
 SHINGLE_WORDS = 5
@@ -145,10 +145,13 @@ def document_sets(texts: DataFrame, nodes: DataFrame, k: int = SHINGLE_WORDS) ->
 
 
 def _sets_and_links(texts: DataFrame, k: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """The sets of all texts, and links ``a, b`` that join the nodes of near duplicates."""
+    """The nodes of all texts, and links ``a, b`` that join the nodes of near duplicates."""
     met = stored(meetings(prefix_keys(texts, shingle_ranks(texts, k), k, percent)), "shingle_meetings")
     sets = stored(document_sets(texts, met.select("node").union(met.select("first")), k), "shingle_sets")
-    return sets, similar_nodes(met, sets, percent)
+    links = similar_nodes(met, sets, percent)
+    nodes = stored(sets.drop("grams", "bits"), "shingle_nodes")
+    discard(met, sets)
+    return nodes, links
 
 
 def ngram_components(
@@ -198,15 +201,16 @@ def without_near_duplicates(
     kept = nodes.groupBy("part").agg(F.min("row").alias("kept"), F.sum("n").alias("n")).where("n > 1")
     copies = rows.join(nodes.select("node", "part").join(kept.select("part", "kept"), "part"), "node")
     copies = copies.groupBy("row").agg(F.count("*").alias("n"), F.first(F.col("row") == F.col("kept")).alias("stays")).where("n > 1 or not stays")
-    copies = stored(copies.select(F.col("row.doc_id").alias("_id"), F.col("row.digest").alias("_digest"), "stays"), "extra_copies")
+    copy_id, copy_digest, stays = (free_name(docs, c) for c in ("id", "digest", "stays"))
+    copies = stored(copies.select(F.col("row.doc_id").alias(copy_id), F.col("row.digest").alias(copy_digest), F.col("stays").alias(stays)), "extra_copies")
 
     def sent(found: DataFrame) -> DataFrame:
         return F.broadcast(found) if found.count() <= MAX_BROADCAST_ROWS else found
 
-    same = doc_id.eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_digest"))
+    same = doc_id.eqNullSafe(F.col(copy_id)) & (F.xxhash64(text) == F.col(copy_digest))
     others = docs.join(sent(copies), same, "left_anti")
-    repeated = copies.where("stays")
+    repeated = copies.where(F.col(stays))
     if repeated.isEmpty():
         return others
-    one = docs.join(sent(repeated), same).groupBy("_id", "_digest").agg(F.min(F.struct(*docs.columns)).alias("one"))
+    one = docs.join(sent(repeated), same).groupBy(copy_id, copy_digest).agg(F.min(F.struct(*docs.columns)).alias("one"))
     return others.unionByName(one.select("one.*"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialspark.llm.components import connected_components
-from trialspark.llm.storage import stored
+from trialspark.llm.storage import discard, stored
 from trialspark.llm.text import mix
 
 #: Bits of a hash in a set.
@@ -194,7 +194,9 @@ def _mixed_members(met: DataFrame, parts: DataFrame) -> DataFrame:
     most = members.join(mixed, "key").withColumn("most", F.max(F.struct("n", "key")).over(Window.partitionBy("node")))
     needed = most.groupBy("key").agg(F.min("most").alias("low"), F.max("most").alias("high"), F.first("n").alias("n"))
     needed = needed.where("low < high or low.key = key").select("key", "n")
-    return stored(members.join(needed, "key"), "mixed_members")
+    kept = stored(members.join(needed, "key"), "mixed_members")
+    discard(members)
+    return kept
 
 
 def _chance_pairs(members: DataFrame, percent: int) -> DataFrame:
@@ -245,8 +247,13 @@ def similar_nodes(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return marks.select(F.col("node").alias(side), alone.alias(f"{side}_"))
 
     def linked(pairs: DataFrame) -> DataFrame:
-        sides = pairs.distinct().join(member("a"), "a").join(member("b"), "b").select("a_", "b_")
-        return stored(_linked(stored(_tile_candidates(sides, percent), "pairs"), sets, percent), "links")
+        return settled(pairs.distinct().join(member("a"), "a").join(member("b"), "b").select("a_", "b_"))
+
+    def settled(tiles: DataFrame) -> DataFrame:
+        candidates = stored(_tile_candidates(tiles, percent), "pairs")
+        links = stored(_linked(candidates, sets, percent), "links")
+        discard(candidates)
+        return links
 
     def parts(links: DataFrame) -> DataFrame:
         return connected_components(links).toDF("node", "part")
@@ -255,5 +262,8 @@ def similar_nodes(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     links = linked(near.select(F.least("first", "node").alias("a"), F.greatest("first", "node").alias("b")))
     members = _mixed_members(met, parts(links))
     links = links.unionByName(linked(_chance_pairs(members, percent)))
+    discard(members)
     members = _mixed_members(met, parts(links))
-    return links.unionByName(_linked(stored(_tile_candidates(_tiles(members, marks, percent), percent), "pairs"), sets, percent))
+    links = links.unionByName(settled(_tiles(members, marks, percent)))
+    discard(members)
+    return links

@@ -47,18 +47,22 @@ def _byte_values() -> np.ndarray:
 
 #: One random number per byte; A-Z share those of a-z, so hashes ignore ASCII case.
 BYTE_VALUES = _byte_values()
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the multiplier and of its inverse modulo 2**64, at least ``n`` of each."""
-    if len(_powers["up"]) < n:
-        size = max(n, BLOCK_BYTES * 2)
-        for name, base in (("up", _MULTIPLIER), ("down", pow(_MULTIPLIER, -1, 1 << 64))):
-            table = np.full(size, base, np.uint64)
-            table[0] = 1
-            _powers[name] = np.multiply.accumulate(table)
-    return _powers["up"], _powers["down"]
+def _powers(n: int, inverse: bool) -> np.ndarray:
+    """The first ``n`` powers of the multiplier, or of its inverse, modulo 2**64."""
+    table = np.full(n, pow(_MULTIPLIER, -1, 1 << 64) if inverse else _MULTIPLIER, np.uint64)
+    table[:1] = 1
+    return np.multiply.accumulate(table)
+
+
+#: Enough for a usual block; those of a longer text are worked out for it and not kept.
+_TABLES = [_powers(BLOCK_BYTES * 2, inverse) for inverse in (False, True)]
+
+
+def _power_table(n: int, inverse: bool = False) -> np.ndarray:
+    table = _TABLES[inverse]
+    return table if len(table) >= n else _powers(n, inverse)
 
 
 def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -94,7 +98,7 @@ def word_spans(data: np.ndarray, bounds: np.ndarray, table: np.ndarray = NON_SPA
 
 def running_hash(data: np.ndarray) -> np.ndarray:
     """Prefix sums from which ``span_hashes`` gets the hash of any span."""
-    up, _ = _power_tables(len(data) + 1)
+    up = _power_table(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
     return sums
@@ -102,7 +106,7 @@ def running_hash(data: np.ndarray) -> np.ndarray:
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of byte spans, equal for equal text (ignoring ASCII case) wherever it stands."""
-    _, down = _power_tables(len(sums))
+    down = _power_table(len(sums), inverse=True)
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 

@@ -7,6 +7,7 @@ needs document labels only; the fitted sentence scores then point at the offendi
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -112,37 +113,46 @@ def train_toxicity(
     )
 
     def fit(batches):
-        kinds = pa.schema([("label", pa.float64()), ("sentence", pa.binary()), ("hashes", pa.binary())])
-        model = _fit(pa.Table.from_batches([pa.RecordBatch.from_arrays(b.columns, schema=kinds) for b in batches], kinds), min_docs, penalty, steps)
+        model = _fit((row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))), min_docs, penalty, steps)
         yield pa.RecordBatch.from_pydict({"words": [model.words.tobytes()], "weights": [model.weights.tobytes()], "bias": [model.bias]})
 
     known, weights, bias = rows.repartition(1).mapInArrow(fit, "words binary, weights binary, bias double").first()
     return ToxicityModel(np.frombuffer(known, np.uint64), np.frombuffer(weights), bias)
 
 
-def _fit(rows: pa.Table, min_docs: int, penalty: float, steps: int) -> ToxicityModel:
-    labels = rows["label"].to_numpy() > 0
+def _document_counts(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted features of some documents, and how many of these hold each."""
+    return np.unique(np.concatenate([np.unique(x) for x in documents]), return_counts=True)
+
+
+def _fit(rows: Iterator[tuple[float, bytes, bytes]], min_docs: int, penalty: float, steps: int) -> ToxicityModel:
+    """Fits the model on (label, sentence of each feature, features) of each document.
+
+    Features that cannot enter are dropped first, so the arrays of the fit itself stay small.
+    """
+    documents = [(label > 0, np.frombuffer(sentence, np.int32), np.frombuffer(hashes, np.uint64)) for label, sentence, hashes in rows]
+    labels = np.array([label for label, *_ in documents], bool)
     prior = float(labels.mean()) if len(labels) else 0.0
     if prior in (0.0, 1.0):
         bias = -20.0 if prior == 0.0 else 20.0
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), bias)
-    sentences = [np.frombuffer(x, np.int32) for x in rows["sentence"].to_pylist()]
-    hashes = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in rows["hashes"]])
-    doc = np.repeat(np.arange(len(sentences)), [len(s) for s in sentences])
-    vocabulary, word = np.unique(hashes, return_inverse=True)
-    bag, instance = np.unique(doc.astype(np.int64) << 32 | np.concatenate(sentences), return_inverse=True)
-    bag >>= 32
-    pairs = np.unique(word.astype(np.int64) * len(labels) + doc)
-    holders, toxic_holders = (np.bincount(x // len(labels), minlength=len(vocabulary)) for x in (pairs, pairs[labels[pairs % len(labels)]]))
-    common = (toxic_holders >= min_docs) & (toxic_holders >= 2 * prior * holders)
-    kept = common[word]
-    renumbered = np.cumsum(common) - 1
-    theta, bias = np.zeros(int(common.sum())), np.log(prior / max(1.0, len(bag) / len(labels)))
-    vocabulary, word = vocabulary[common], renumbered[word[kept]]
+    vocabulary, toxic_holders = _document_counts([x for label, _, x in documents if label])
+    vocabulary, toxic_holders = vocabulary[toxic_holders >= min_docs], toxic_holders[toxic_holders >= min_docs]
+    known = [np.isin(x, vocabulary) for *_, x in documents]
+    held, holders = _document_counts([x[k] for (*_, x), k in zip(documents, known)])
+    common = toxic_holders >= 2 * prior * holders[np.searchsorted(held, vocabulary)] if len(vocabulary) else np.zeros(0, bool)
+    vocabulary = vocabulary[common]
+
+    sizes = np.array([len(np.unique(sentence)) for _, sentence, _ in documents])
+    kept = [np.isin(x, vocabulary) for *_, x in documents]
+    word = np.searchsorted(vocabulary, np.concatenate([x[k] for (*_, x), k in zip(documents, kept)]))
+    doc = np.repeat(np.arange(len(documents)), [int(k.sum()) for k in kept])
+    sentence = np.concatenate([s[k] for (_, s, _), k in zip(documents, kept)])
+    theta, bias = np.zeros(len(vocabulary)), np.log(prior / max(1.0, sizes.sum() / len(labels)))
     # sentences without any feature score alike, so each document needs only one, with their number
-    spoken, instance = np.unique(instance[kept], return_inverse=True)
-    plain = np.bincount(bag, minlength=len(labels)) - np.bincount(bag[spoken], minlength=len(labels))
-    bag = np.concatenate([bag[spoken], np.arange(len(labels))])
+    spoken, instance = np.unique(doc.astype(np.int64) << 32 | sentence, return_inverse=True)
+    plain = sizes - np.bincount(spoken >> 32, minlength=len(labels))
+    bag = np.concatenate([spoken >> 32, np.arange(len(labels))])
     times = np.concatenate([np.ones(len(spoken)), plain])
 
     squares, bias_square = np.full(len(vocabulary), 1.0), 1.0

@@ -14,7 +14,7 @@ from trialspark.llm.mixing import mix_sources
 from trialspark.llm.ngram_join import without_near_duplicates
 from trialspark.llm.queries import SHARDS, toxicity_model
 from trialspark.llm.sharding import place_on_shards
-from trialspark.llm.storage import stored
+from trialspark.llm.storage import free_name, stored
 from trialspark.llm.toxicity import without_toxic
 
 
@@ -35,9 +35,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes each document as often as the target weights of the sources ask for."""
-    copies = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies")).withColumnRenamed("doc_id", "_id")
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    doc_id, text, copies, copy = (free_name(docs, c) for c in ("id", "hash", "copies", "copy"))
+    found = mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias(doc_id), F.col("text_hash").alias(text)).agg(F.max("copies").alias(copies))
+    same = F.col("doc_id").eqNullSafe(F.col(doc_id)) & F.xxhash64("text").eqNullSafe(F.col(text))
+    return docs.join(found, same).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

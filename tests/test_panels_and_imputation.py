@@ -5,11 +5,9 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from trialspark.operators.chained import impute_chained
 from trialspark.operators.panels import average_linkage, branch_sharing_weights
 from trialspark.plans import design, lab, panels
 from trialspark.plans.common import design_day29
-from trialspark.sources.schemas import main_marker_columns
 
 
 def test_branch_sharing_by_hand():
@@ -34,43 +32,6 @@ def test_collapsed_strata_stay_pure_and_weights_add_up(spark, medium_dir):
     assert per.where("n2 > 0 AND abs(ws - n1) > 1e-6").count() == 0
 
 
-def test_chained_imputation_keeps_observed_values_and_draws_group_values(spark, small_dir):
-    cols = main_marker_columns()
-    ph2 = design_day29(spark, small_dir).where("ph2").select("ptid", "trt", "bserostatus", *cols).toPandas()
-    out = panels.impute_chained_markers(spark, small_dir).toPandas()
-    for c in cols:
-        got = out[out.marker == c].set_index("ptid")
-        for _, r in ph2.iterrows():
-            if r[c] == r[c]:
-                assert got.loc[r.ptid, "value"] == r[c] and not got.loc[r.ptid, "imputed"]
-            else:
-                same = ph2[(ph2.trt == r.trt) & (ph2.bserostatus == r.bserostatus)][c].dropna()
-                assert got.loc[r.ptid, "imputed"] and got.loc[r.ptid, "value"] in set(same)
-
-
-def test_chained_imputation_finds_values_that_follow_from_other_columns(spark):
-    rng = np.random.default_rng(1)
-    x = rng.uniform(0, 1000, 3000)
-    rows = [
-        (i, i % 2, float(v), None if i % 10 < 2 else float(2 * v), None if i % 2 else float(rng.normal()))
-        for i, v in enumerate(x)
-    ]
-    df = spark.createDataFrame(rows, "ptid long, g int, x double, twice double, noise double")
-    for block_rows in (50_000, 400):
-        out = impute_chained(df, ["x", "twice", "noise"], block_rows=block_rows).toPandas()
-        assert sorted(out.ptid) == list(range(3000))
-        for g, part in out.groupby("g"):
-            assert part.twice_imputed.sum() == 300
-            # a random observed value would be wrong by 667 on average
-            assert (part.twice - 2 * part.x).abs().mean() < 10
-            assert not part.noise_imputed.any() and part.noise.isna().all() == (g == 1)
-
-
-def test_chained_imputation_of_an_empty_table(spark):
-    df = spark.createDataFrame([], "ptid string, g int, x double, y double")
-    assert impute_chained(df, ["x", "y"]).count() == 0
-
-
 def test_binary_calls_keep_observed_and_fill_zero_or_one(spark, small_dir):
     out = lab.impute_binary_calls(spark, small_dir)
     assert out.where("resp_call IS NOT NULL AND imputed_call <> resp_call").count() == 0

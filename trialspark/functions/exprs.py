@@ -53,6 +53,11 @@ def strict_greatest(*cols) -> Column:
     return F.when(~any_null, F.greatest(*cs))
 
 
+def correlation(a, b) -> Column:
+    """Pearson correlation of two columns as an aggregate; null where one of them is constant."""
+    return F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b))
+
+
 def all_present(cols) -> Column:
     return reduce(lambda a, b: a & b, [col(c).isNotNull() for c in cols])
 

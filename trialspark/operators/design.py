@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialspark.functions.exprs import all_present, eq_int, is_true
+from trialspark.functions.exprs import all_present, eq_int, is_true, keyed_uniform
+from trialspark.operators.ranking import row_numbers
 from trialspark.sources.schemas import main_marker_columns
 
 
@@ -184,7 +185,8 @@ class SparsePairError(RuntimeError):
 def collapse_paired_strata(design: DataFrame, spec: DesignSpec = DAY29) -> DataFrame:
     """Merge each empty non-case weight stratum into its other-age partner, then recompute weights.
 
-    Case strata are never merged. The run fails when a partner is empty too.
+    Case strata are never merged. The run fails, naming the strata, when a partner is empty too or when a
+    case stratum is empty.
 
     Only the stratum table (one row per stratum) is inspected on the driver to decide whether the
     merge is possible; the participant rows are remapped by a broadcast join.
@@ -207,11 +209,12 @@ def collapse_paired_strata(design: DataFrame, spec: DesignSpec = DAY29) -> DataF
             F.max("_partner").alias("partner"),
         )
     )
-    sparse = per.where((F.col("n_ph1") > 0) & (F.col("n_ph2") == 0) & (F.col("is_case") == 0))
+    empty = per.where((F.col("n_ph1") > 0) & (F.col("n_ph2") == 0))
+    sparse = empty.where("is_case = 0")
     p = per.select(F.col("wstratum").alias("partner"), F.col("n_ph2").alias("partner_n_ph2"))
     checked = sparse.join(p, "partner", "left")
     bad = checked.where(F.col("partner").isNull() | (F.coalesce(F.col("partner_n_ph2"), F.lit(0)) == 0))
-    failures = bad.select("wstratum").limit(10).collect()
+    failures = bad.select("wstratum").union(empty.where("is_case = 1").select("wstratum")).limit(10).collect()
     if failures:
         raise SparsePairError(f"cannot merge sparse strata {[r[0] for r in failures]}")
     remap = F.broadcast(checked.select("wstratum", F.col("partner").alias("_to")))
@@ -291,3 +294,66 @@ def collapse_nested_strata(
     )
     out = d.join(F.broadcast(table), keys, "left").drop("_case", "_cell")
     return sampling_weights(out, "cstratum", "ph1", "ph2", "wt_c")
+
+
+class MixedStratumError(RuntimeError):
+    """A pooled stratum holds participants who must not share a weight."""
+
+
+def pool_strata(design: DataFrame, moves: list[tuple[Column, Column]], merges: list[Column], pure: tuple[str, ...] = ("trt", "bserostatus")) -> DataFrame:
+    """Pools weight strata and recomputes the weights: adds ``old_wstratum`` and replaces ``wstratum`` and ``wt``.
+
+    ``moves`` are (condition, stratum) pairs: rows that meet the condition go to that stratum, by the first
+    one that fits. Then, for each condition of ``merges``, the phase-1 rows that meet it all take the smallest
+    stratum found among them. Other rows, and rows without a stratum, keep theirs. The run fails if
+    phase-1 rows that differ in a column of ``pure`` end in one stratum.
+    """
+    old, target = F.col("wstratum"), F.col("wstratum")
+    for condition, stratum in reversed(moves):
+        target = F.when(F.coalesce(condition, F.lit(False)) & old.isNotNull(), stratum.cast("int")).otherwise(target)
+    df = design.drop("wt").withColumn("old_wstratum", old).withColumn("wstratum", target)
+    for condition in merges:
+        chosen = F.col("ph1") & F.coalesce(condition, F.lit(False))
+        smallest = df.where(chosen).agg(F.min("wstratum")).scalar()
+        df = df.withColumn("wstratum", F.when(chosen, smallest).otherwise(F.col("wstratum")))
+    mixed = df.where("ph1").groupBy("wstratum").agg(F.count_distinct(F.struct(*pure)).alias("kinds")).where("kinds > 1")
+    bad = sorted(r.wstratum for r in mixed.limit(10).collect())
+    if bad:
+        raise MixedStratumError(f"pooled strata {bad} mix {', '.join(pure)}")
+    return sampling_weights(df, "wstratum", "ph1", "ph2", "wt")
+
+
+def designs_weights(rows: DataFrame, designs: dict[tuple[str, str], tuple[Column, Column]], stratum: str = "wstratum", id_col: str = "ptid") -> DataFrame:
+    """Weights of many designs at once: ``id_col, visit, sample, wstratum, ph1, ph2, wt``.
+
+    ``designs`` maps (visit, sample) to the conditions of phase 1 and of being measured. All counts come
+    from one aggregate over (visit, sample, stratum), a table as small as the design itself. A stratum
+    without a measured row has no weight.
+    """
+    items = [
+        F.struct(F.lit(v).alias("visit"), F.lit(s).alias("sample"), is_true(ph1).alias("ph1"), (is_true(ph1) & is_true(measured)).alias("ph2"))
+        for (v, s), (ph1, measured) in designs.items()
+    ]
+    long = rows.select(id_col, F.col(stratum).alias("wstratum"), F.inline(F.array(*items)))
+    keys = ["visit", "sample", "wstratum"]
+    counts = long.where("ph1").groupBy(*keys).agg((F.count("*") / F.nullif(F.count_if("ph2"), F.lit(0))).alias("wt"))
+    return long.join(F.broadcast(counts), keys, "left").select(id_col, *keys, "ph1", "ph2", F.when(F.col("ph1"), F.col("wt")).alias("wt"))
+
+
+def thin_cases(design: DataFrame, group_cols: tuple[str, ...], period: Column, control: str = "control", id_col: str = "ptid", seed: int = 42) -> DataFrame:
+    """Keeps measured cases only at the rate at which the group's controls were measured: adds ``period`` and ``kept``.
+
+    Per group and case period the quota is the phase-1 count times that rate, rounded half to even; that
+    many measured cases are drawn, or all if there are fewer. Measured controls are kept, and so is
+    everyone measured in a group without phase-1 controls.
+    """
+    g = list(group_cols)
+    rows = design.where("ph1").withColumn("period", period)
+    counts = rows.groupBy(*g, "period").agg(F.count("*").alias("n1"), F.count_if("ph2").alias("n2"))
+    controls = counts.where(F.col("period") == control).select(*g, F.col("n1").alias("c1"), F.col("n2").alias("c2"))
+    # whole numbers first, so that exact halves are seen as such
+    quotas = counts.where(F.col("period") != control).join(F.broadcast(controls), g, "left").select(*g, "period", F.bround(F.col("n1") * F.col("c2") / F.col("c1")).alias("quota"))
+    measured = rows.where(F.col("ph2") & (F.col("period") != control)).select(id_col, *g, "period", keyed_uniform("thin", id_col, seed=seed).alias("draw"))
+    ranked = row_numbers(measured, [*g, "period"], "draw", [id_col], out="place").join(F.broadcast(quotas), [*g, "period"])
+    left_out = ranked.where("place > quota").select(id_col, F.lit(True).alias("left_out"))
+    return rows.join(left_out, id_col, "left").withColumn("kept", F.col("ph2") & F.col("left_out").isNull()).drop("left_out")

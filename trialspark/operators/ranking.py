@@ -192,3 +192,21 @@ def row_numbers(
     if g == [_ALL]:
         d = d.drop(_ALL)
     return d
+
+
+def running_sum(
+    df: DataFrame, group_cols, order_col: str, value: Column, tiebreak_cols=(), out: str = "running_sum",
+    n_buckets: int | None = None,
+) -> DataFrame:
+    """Sum of ``value`` over a row's group up to and including the row, ordered by (order_col, tiebreaks).
+
+    Rows are split across tasks by value-range buckets of ``order_col``; groups must not be null.
+    """
+    g = list(group_cols)
+    d = _with_buckets(df.withColumn("_value", value), g, order_col, n_buckets)
+    before = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = d.groupBy(*g, "_bucket").agg(F.sum("_value").alias("_sum"))
+    offsets = totals.select(*g, "_bucket", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy(*g, "_bucket").orderBy(order_col, *tiebreak_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.join(F.broadcast(offsets), [*g, "_bucket"])
+    return d.withColumn(out, F.col("_off") + F.sum("_value").over(inside)).drop("_bucket", "_off", "_value")

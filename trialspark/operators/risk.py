@@ -81,16 +81,16 @@ def features_long(cohort: DataFrame, features=RISK_FEATURES) -> DataFrame:
 
 def feature_drops(long: DataFrame) -> DataFrame:
     """(feature, reason) for features to drop: 'high_missing' (share of nulls above 5%), else
-    'sparse_binary' (a two-level feature with at most 3 cases at one of its levels; a level that never
-    occurs has none)."""
+    'sparse_binary' (no values but 0 and 1, and at most 3 cases at one of them; a level that never occurs
+    has none). ``long`` holds the rows that decide: those the model is trained on."""
     per_level = long.where(F.col("x").isNotNull()).groupBy("feature", "x").agg(F.sum("y").alias("cases"))
     levels = per_level.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n_levels"), F.min("cases").alias("min_cases")
+        F.count(F.lit(1)).alias("n_levels"), F.min("cases").alias("min_cases"), F.bool_and(F.col("x").isin(0, 1)).alias("binary")
     )
     miss = long.groupBy("feature").agg(F.avg(F.col("x").isNull().cast("double")).alias("share_missing"))
     j = miss.join(levels, "feature", "left")
     reason = F.when(F.col("share_missing") > MAX_MISSING_SHARE, F.lit("high_missing")).when(
-        (F.col("n_levels") < 2) | ((F.col("n_levels") == 2) & (F.col("min_cases") <= MIN_CASES_PER_LEVEL)), F.lit("sparse_binary")
+        F.col("binary") & ((F.col("n_levels") < 2) | (F.col("min_cases") <= MIN_CASES_PER_LEVEL)), F.lit("sparse_binary")
     )
     return j.select("feature", reason.alias("reason")).where(F.col("reason").isNotNull())
 

@@ -12,6 +12,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialspark.functions.exprs import correlation
 from trialspark.operators.ranking import average_rank, exact_percentiles, value_prefix_sums
 
 
@@ -86,7 +87,7 @@ def pearson_matrix(df: DataFrame, cols, by) -> DataFrame:
     by = list(by)
     aggs = [F.count(F.lit(1)).alias("_n")]
     aggs += [F.stddev_samp(c).alias(f"_sd_{i}") for i, c in enumerate(cols)]
-    aggs += [F.corr(a, b).alias(f"_r_{i}_{j}") for i, a in enumerate(cols) for j, b in enumerate(cols) if i < j]
+    aggs += [correlation(a, b).alias(f"_r_{i}_{j}") for i, a in enumerate(cols) for j, b in enumerate(cols) if i < j]
     m = df.groupBy(*by).agg(*aggs)
     items = []
     for i, a in enumerate(cols):

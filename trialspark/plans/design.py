@@ -13,6 +13,7 @@ from trialspark.operators import design as ds
 from trialspark.operators.markers import cap_at_uloq, floor_at_lod, limits_for
 from trialspark.operators.ranking import row_numbers
 from trialspark.plans.common import DESIGN_SQL, design_day29
+from trialspark.plans.lab import LAB_CLASSIFIED_SQL, lab_current
 from trialspark.session import run_folder
 from trialspark.sources.tables import read_table
 
@@ -195,6 +196,75 @@ def rebalance_subgroup(spark: SparkSession, root: str, seed: int = 42) -> DataFr
     return out.select("ptid", F.coalesce(F.col("_rm"), F.lit(False)).alias("remove"))
 
 
+def pool_strata(spark: SparkSession, root: str) -> DataFrame:
+    """Pools strata that are too thin for a weight of their own.
+
+    Seropositive placebo non-cases form one stratum, and seronegative vaccinated seniors of region 2 join the
+    minority seniors of region 0.
+    """
+    d = design_day29(spark, root)
+    control = ~F.col("case_d29")
+    seniors = eq_int("trt", 1) & eq_int("bserostatus", 0) & eq_int("demo_stratum", 10) & control
+    pooled = ds.pool_strata(d, [(seniors, 2 * F.col("_k") + 1)], [eq_int("trt", 0) & eq_int("bserostatus", 1) & control], ("trt", "bserostatus", "case_d29"))
+    return pooled.select("ptid", "old_wstratum", "wstratum", "wt")
+
+
+def thin_oversampled_cases(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Phase-1 rows with the measured cases that are kept when cases count as rarely as controls.
+
+    Cases within 91 days of the first vaccination are proximal, those within 181 days distal; later ones
+    count as controls.
+    """
+    days = F.col("event_time_primary_d1")
+    period = F.when(F.col("case_d29") & (days <= 91), "proximal").when(F.col("case_d29") & (days <= 181), "distal").otherwise("control")
+    thinned = ds.thin_cases(design_day29(spark, root), ("trt", "bserostatus"), period, seed=seed)
+    return thinned.select("ptid", "trt", "bserostatus", "period", "ph2", "kept")
+
+
+def measured_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Participants with a current laboratory value at baseline or day 29, and of which kinds: ``ptid, multiplex, cellular, saliva``."""
+    panels = F.broadcast(read_table(spark, root, "assay_limits").select("assay", "panel"))
+    saliva = read_table(spark, root, "lab_readouts").where("specimen = 'saliva'").select("result_id", F.lit(True).alias("saliva")).distinct()
+    values = lab_current(spark, root).where(F.col("visit").isin("B", "Day29")).join(panels, "assay").join(saliva, "result_id", "left")
+    return values.groupBy("ptid").agg(*[F.bool_or(F.col("panel") == p).alias(p) for p in ("multiplex", "cellular")], F.bool_or(F.col("saliva").isNotNull()).alias("saliva"))
+
+
+def multi_design_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Weights per visit (day 29, day 57) and kind of sample; where all count as measured every weight is 1."""
+    rows = design_day29(spark, root).join(measured_samples(spark, root), "ptid", "left")
+    phase_1 = {"day29": F.col("ph1"), "day57": ds.eligible(ds.DesignSpec(visit_day=57)) & F.col("wstratum").isNotNull()}
+    measured = {
+        "all": F.lit(True), "multiplex": F.col("multiplex"), "cellular": F.col("cellular"),
+        "both": F.col("multiplex") & F.col("cellular"), "saliva": F.col("saliva"),
+    }
+    designs = {(v, s): (ph1, m) for v, ph1 in phase_1.items() for s, m in measured.items()}
+    return ds.designs_weights(rows, designs).select("ptid", "visit", "sample", "wstratum", "ph1", "ph2", "wt")
+
+
+MULTI_DESIGN_WEIGHTS_SQL = (
+    "WITH "
+    + DESIGN_SQL
+    + ",\n"
+    + LAB_CLASSIFIED_SQL
+    + """,
+m AS (SELECT c.ptid, bool_or(panel = 'multiplex') AS multiplex, bool_or(panel = 'cellular') AS cellular,
+        bool_or(c.result_id IN (SELECT result_id FROM lab_readouts WHERE specimen = 'saliva')) AS saliva
+      FROM labcur c JOIN assay_limits USING (assay) WHERE visit IN ('B', 'Day29') GROUP BY c.ptid),
+r AS (SELECT design.ptid, wstratum, ph1 AS p29, coalesce(multiplex, false) AS multiplex, coalesce(cellular, false) AS cellular,
+        coalesce(saliva, false) AS saliva,
+        coalesce(perprotocol = 1 AND earlyinfection_d57 = 0 AND wstratum IS NOT NULL AND event_time_primary_d57 >= 7
+          AND NOT (event_ind_primary_d1 = 1 AND event_time_primary_d1 < numberdays_d1_to_d57 + 7), false) AS p57
+      FROM design LEFT JOIN m ON m.ptid = design.ptid),
+s AS (SELECT r.*, v.visit, k.sample, CASE v.visit WHEN 'day29' THEN p29 ELSE p57 END AS ph1,
+        CASE k.sample WHEN 'all' THEN true WHEN 'multiplex' THEN multiplex WHEN 'cellular' THEN cellular
+          WHEN 'both' THEN multiplex AND cellular ELSE saliva END AS measured
+      FROM r, (VALUES ('day29'), ('day57')) v(visit), (VALUES ('all'), ('multiplex'), ('cellular'), ('both'), ('saliva')) k(sample))
+SELECT ptid, visit, sample, wstratum, ph1, ph1 AND measured AS ph2,
+  CASE WHEN ph1 THEN CAST(count(*) FILTER (WHERE ph1) OVER w AS DOUBLE) / nullif(count(*) FILTER (WHERE ph1 AND measured) OVER w, 0) END AS wt
+FROM s WINDOW w AS (PARTITION BY visit, sample, wstratum)"""
+)
+
+
 class DesignCheckError(RuntimeError):
     """The finished design breaks one of its rules."""
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialspark.functions.exprs import keyed_uniform, strict_greatest
+from trialspark.functions.exprs import correlation, keyed_uniform, strict_greatest
 from trialspark.operators import lab as lb
 from trialspark.operators.impute import deming_fill, deming_fit
 from trialspark.operators.markers import assay_limits as parse_limits
@@ -393,7 +393,7 @@ def shift_scores(pairs: DataFrame, grid, group_cols=(), batch_col: str = "batch"
     ex = ex.withColumn("_t", F.when(shifted < floor_at, floor_to).otherwise(shifted))
     ranked = average_rank(ex, g + ["c"], "_t", out="_rt")
     stats = ranked.groupBy(*g, "c").agg(
-        F.corr("_rt", "_ra").alias("score"),
+        correlation("_rt", "_ra").alias("score"),
         F.count(F.lit(1)).alias("n_pairs"),
         F.count_distinct(batch_col).alias("n_batches"),
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trialspark.functions.exprs import correlation
 from trialspark.operators import markers as mk
 from trialspark.operators import stats as st
 from trialspark.operators.ranking import value_prefix_sums, weighted_quantiles
@@ -665,7 +666,7 @@ def component_top_marker(spark: SparkSession, root: str) -> DataFrame:
         for k in range(p)
     ]
     scored = j.select("trt", *DAY29_MARKERS, *[comps[k].alias(f"_pc{k + 1}") for k in range(p)])
-    aggs = [F.corr(c, f"_pc{k + 1}").alias(f"_r_{k}_{i}") for k in range(p) for i, c in enumerate(DAY29_MARKERS)]
+    aggs = [correlation(c, f"_pc{k + 1}").alias(f"_r_{k}_{i}") for k in range(p) for i, c in enumerate(DAY29_MARKERS)]
     r = scored.groupBy("trt").agg(*aggs)
     items = []
     for k in range(p):

@@ -25,29 +25,6 @@ def diversity_weights(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(out, "trt int, marker string, weight double")
 
 
-
-def impute_chained_markers(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """Chained-equation imputation (predictive mean matching) of the fifteen main markers among
-    phase-2 participants of the day-29 design, separately per arm and baseline serostatus.
-
-    Returns one row per phase-2 participant and marker: the completed value and whether it was
-    imputed. Observed values never change.
-    """
-    from pyspark.sql import functions as F
-
-    from trialspark.operators.chained import impute_chained
-    from trialspark.plans.common import design_day29
-    from trialspark.sources.schemas import main_marker_columns
-
-    cols = main_marker_columns()
-    ph2 = design_day29(spark, root).where(F.col("ph2")).select(
-        "ptid", (F.col("trt") * 2 + F.col("bserostatus")).cast("int").alias("g"), *cols
-    )
-    done = impute_chained(ph2, cols, "g", "ptid", seed=seed)
-    items = [F.struct(F.lit(c).alias("marker"), F.col(c).alias("value"), F.col(f"{c}_imputed").alias("imputed")) for c in cols]
-    return done.select("ptid", F.inline(F.array(*items)))
-
-
 def nonlinear_components(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
     """Nonlinear one-unit components of the standardised day-29 main markers per arm.
 

@@ -36,7 +36,8 @@ class RiskInputs:
         # step's plan short and lets a lost executor recompute from here, not from the raw extract.
         self.cohort = rk.scoring_cohort(cur).checkpoint()
         self.long_raw = rk.features_long(self.cohort)
-        self.drops = rk.feature_drops(self.long_raw)
+        # vaccinees never decide which features the model sees
+        self.drops = rk.feature_drops(self.long_raw.where(F.col("trt") == PLACEBO))
         dropped = {r["feature"] for r in self.drops.collect()}
         self.features = [f for f in rk.RISK_FEATURES if f not in dropped]
         kept = self.long_raw.where(F.col("feature").isin(*self.features)) if self.features else self.long_raw.limit(0)

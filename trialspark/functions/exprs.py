@@ -55,7 +55,9 @@ def strict_greatest(*cols) -> Column:
 
 def correlation(a, b) -> Column:
     """Pearson correlation of two columns as an aggregate; null where one of them is constant."""
-    return F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b))
+    # rounding can leave a constant column a tiny deviation, so the values themselves decide
+    varies = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+    return F.when(varies, F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b)))
 
 
 def all_present(cols) -> Column:

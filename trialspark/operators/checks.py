@@ -217,3 +217,26 @@ def table_fingerprint(df: DataFrame, pinned: str | None = None) -> DataFrame:
     fp = F.md5(F.concat_ws(":", F.col("n_rows").cast("string"), F.col("_a").cast("string"), F.col("_b").cast("string")))
     matches = F.lit(None).cast("boolean") if pinned is None else (fp == F.lit(pinned))
     return sums.select("n_rows", fp.alias("fingerprint"), matches.alias("matches"))
+
+
+class AlignmentError(RuntimeError):
+    """Two tables do not hold the same keys, each once."""
+
+
+def attach_aligned(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Joins two tables after proving that both hold the same keys, each exactly once and none null.
+
+    The proof counts each key on both sides in one aggregate over the keys alone. Keys are compared as
+    they are. The run fails, naming the fault and an example, when a key is null, repeated, missing
+    from ``right`` or unknown to ``left``.
+    """
+    sides = [df.select(F.col(key).alias("k"), F.lit(a).alias("l"), F.lit(b).alias("r")) for df, a, b in ((left, 1, 0), (right, 0, 1))]
+    counts = sides[0].unionByName(sides[1]).groupBy("k").agg(F.sum("l").alias("l"), F.sum("r").alias("r"))
+    fault = (
+        F.when(F.col("k").isNull(), "null").when((F.col("l") > 1) | (F.col("r") > 1), "repeated")
+        .when(F.col("r") == 0, "missing").when(F.col("l") == 0, "extra")
+    )
+    bad = counts.select("k", fault.alias("fault")).where("fault is not null").groupBy("fault").agg(F.count("*").alias("n"), F.min("k").alias("example")).collect()
+    if bad:
+        raise AlignmentError("; ".join(f"{r.n} {r.fault} {key}, such as {r.example!r}" for r in sorted(bad, key=lambda r: r.fault)))
+    return left.join(right, key)

@@ -265,6 +265,25 @@ FROM s WINDOW w AS (PARTITION BY visit, sample, wstratum)"""
 )
 
 
+def design_changes_between_cuts(spark: SparkSession, root: str) -> DataFrame:
+    """What the second data cut did to the day-29 design: each participant's status and weight in both cuts."""
+    rows = read_table(spark, root, "participants")
+
+    def cut(number: int) -> DataFrame:
+        own = rows.where(F.col("data_cut") == number).dropDuplicates(["ptid"])
+        design = ds.case_cohort_design(own).select("ptid", "ph1", "ph2", "case_d29", "wt")
+        status = (
+            F.when(F.col("ph2") & F.col("case_d29"), "measured_case").when(F.col("ph2"), "measured_control")
+            .when(F.col("ph1"), "phase1").otherwise("outside")
+        )
+        return own.select("ptid").join(design, "ptid", "left").select("ptid", status.alias(f"status_{number}"), F.col("wt").alias(f"wt_{number}"))
+
+    both = cut(1).join(cut(2), "ptid", "full").fillna("absent", ["status_1", "status_2"])
+    apart = F.abs(F.col("wt_1") - F.col("wt_2")) > 1e-9 * F.greatest(F.abs("wt_1"), F.abs("wt_2"))
+    changed = (F.col("status_1") != F.col("status_2")) | (F.col("wt_1").isNull() != F.col("wt_2").isNull()) | F.coalesce(apart, F.lit(False))
+    return both.select("ptid", "status_1", "status_2", "wt_1", "wt_2", changed.alias("changed"))
+
+
 class DesignCheckError(RuntimeError):
     """The finished design breaks one of its rules."""
 

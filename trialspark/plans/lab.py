@@ -431,6 +431,43 @@ def batch_shift_correction(spark: SparkSession, root: str) -> DataFrame:
     return j.select("ptid", "visit", "batch", "value", corrected.alias("corrected"), "shift", "score")
 
 
+SUBSETS = {"q1": [1], "q2": [2], "q3": [3], "q4": [4], "q3_q4": [3, 4], "all": [1, 2, 3, 4]}
+
+
+def shift_by_quartile(pairs: DataFrame) -> DataFrame:
+    """Batch shift per quartile of the anchor, its upper half and all pairs: ``subset, ties, n, shift, score``.
+
+    ``pairs`` has ``batch, value, anchor``. With ``ties`` 'drop', pairs whose value lies at the limit take no
+    part, before and after shifting. A subset with too few pairs, one batch or a single value scores 0.
+    """
+    limit, floored = F.log10(F.lit(LIVE_LIMIT)), F.log10(F.lit(LIVE_LIMIT / 2))
+    cuts = exact_percentiles(pairs, [], "anchor", [0.25, 0.5, 0.75]).agg(F.array_sort(F.collect_list("value")).alias("cuts"))
+    quartile = F.size(F.filter("cuts", lambda c: c < F.col("anchor"))) + 1
+    spark = pairs.sparkSession
+    subsets = F.broadcast(spark.createDataFrame([(s, q) for s, qs in SUBSETS.items() for q in qs], "subset string, quartile int"))
+    rows = pairs.join(F.broadcast(cuts)).withColumn("quartile", quartile).join(subsets, "quartile")
+    rows = rows.withColumn("ties", F.explode(F.array(F.lit("keep"), F.lit("drop")))).where((F.col("ties") == "keep") | (F.col("value") > limit))
+    keys = ["subset", "ties"]
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("n"))
+    moved = rows.withColumn("c", F.explode(F.array(*map(F.lit, SHIFT_GRID))))
+    shifted = F.when(F.col("batch") == 1, F.col("value") - F.col("c")).otherwise(F.col("value"))
+    moved = moved.select(*keys, "c", "batch", "anchor", F.when(shifted < limit, floored).otherwise(shifted).alias("target"))
+    moved = moved.where((F.col("ties") == "keep") | (F.col("target") > limit))
+    ranked = average_rank(average_rank(moved, [*keys, "c"], "target", out="rank_t"), [*keys, "c"], "anchor", out="rank_a")
+    enough = (F.count("*") >= MIN_PAIRS) & (F.count_distinct("batch") > 1)
+    scores = ranked.groupBy(*keys, "c").agg(F.coalesce(F.when(enough, correlation("rank_t", "rank_a")), F.lit(0.0)).alias("score"))
+    grid = spark.createDataFrame([(s, t, c) for s in SUBSETS for t in ("keep", "drop") for c in SHIFT_GRID], "subset string, ties string, c double")
+    scores = grid.join(scores, [*keys, "c"], "left").fillna(0.0, ["score"])
+    best = scores.groupBy(*keys).agg(F.max("score").alias("score"), F.collect_list(F.struct("c", F.col("score").alias("s"))).alias("all"))
+    near = F.array_min(F.transform(F.filter("all", lambda x: x["s"] >= F.col("score") - 1e-9), lambda x: x["c"]))
+    return best.join(counts, keys, "left").select(*keys, F.coalesce("n", F.lit(0)).cast("long").alias("n"), F.when(F.col("score") >= MIN_SCORE, near).alias("shift"), "score")
+
+
+def pooled_batch_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the live-virus batch shift is the same for low and high antibody levels."""
+    return shift_by_quartile(batch_pairs(spark, root).checkpoint())
+
+
 def batch_negative_control(spark: SparkSession, root: str, replicates: int = 20, seed: int = 42) -> DataFrame:
     """Repeat the shift search with batch labels permuted among the pairs (counts per batch kept)."""
     pairs = batch_pairs(spark, root).checkpoint()

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialspark.operators.checks import attach_aligned as join_aligned
 from trialspark.operators.endpoints import HORIZON_OFFSET_D29, HORIZONS_D1, first_case_mark
 from trialspark.operators.hotdeck import hot_deck
 from trialspark.plans.common import CURRENT_SQL, current
@@ -43,6 +44,15 @@ def lineage_hot_deck(spark: SparkSession, root: str, seed: int = 42) -> DataFram
     return out.select("ptid", "imp_id", F.col("mark").alias("lineage"), "observed")
 
 
+def attach_aligned(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """The cases with their ten imputed lineages as columns, if both tables hold exactly the same participants."""
+    cases = current(spark, root).where((F.col("perprotocol") == 1) & (F.col("event_ind_primary_d1") == 1))
+    each = [F.max(F.when(F.col("imp_id") == i, F.col("lineage"))).alias(f"hotdeck_{i}") for i in range(1, N_IMPUTATIONS + 1)]
+    path = run_folder(spark, "hot_deck_by_case")
+    lineage_hot_deck(spark, root, seed).groupBy("ptid").agg(*each).write.parquet(path)
+    return join_aligned(cases.select("ptid", "trt", "first_infection_date"), spark.read.parquet(path), "ptid")
+
+
 def _horizons(origin: str) -> list[int]:
     off = HORIZON_OFFSET_D29 if origin == "d29" else 0
     return [h - off for h in HORIZONS_D1]

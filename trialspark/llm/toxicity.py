@@ -125,6 +125,13 @@ def _document_counts(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarra
     return np.unique(np.concatenate([np.unique(x) for x in documents]), return_counts=True)
 
 
+def _among(values: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
+    """Which values the sorted vocabulary holds."""
+    if not len(vocabulary):
+        return np.zeros(len(values), bool)
+    return vocabulary[np.minimum(np.searchsorted(vocabulary, values), len(vocabulary) - 1)] == values
+
+
 def _fit(rows: Iterator[tuple[float, bytes, bytes]], min_docs: int, penalty: float, steps: int) -> ToxicityModel:
     """Fits the model on (label, sentence of each feature, features) of each document.
 
@@ -138,13 +145,13 @@ def _fit(rows: Iterator[tuple[float, bytes, bytes]], min_docs: int, penalty: flo
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), bias)
     vocabulary, toxic_holders = _document_counts([x for label, _, x in documents if label])
     vocabulary, toxic_holders = vocabulary[toxic_holders >= min_docs], toxic_holders[toxic_holders >= min_docs]
-    known = [np.isin(x, vocabulary) for *_, x in documents]
+    known = [_among(x, vocabulary) for *_, x in documents]
     held, holders = _document_counts([x[k] for (*_, x), k in zip(documents, known)])
     common = toxic_holders >= 2 * prior * holders[np.searchsorted(held, vocabulary)] if len(vocabulary) else np.zeros(0, bool)
     vocabulary = vocabulary[common]
 
     sizes = np.array([len(np.unique(sentence)) for _, sentence, _ in documents])
-    kept = [np.isin(x, vocabulary) for *_, x in documents]
+    kept = [_among(x, vocabulary) for *_, x in documents]
     word = np.searchsorted(vocabulary, np.concatenate([x[k] for (*_, x), k in zip(documents, kept)]))
     doc = np.repeat(np.arange(len(documents)), [int(k.sum()) for k in kept])
     sentence = np.concatenate([s[k] for (_, s, _), k in zip(documents, kept)])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialspark.llm.storage import discard, stored
+from trialspark.session import checkpoint_root
 
 
 def connected_components(edges: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
@@ -14,19 +14,19 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
     Alternates two steps until nothing changes: every node hands its larger neighbours, then its
     smaller ones, to the smallest node it knows. Both need only a minimum per node and a join, so a
     node with very many neighbours is never gathered in one place, and the number of rounds grows
-    with the logarithm of the longest chain. Each round is written and takes the place of the one before. Nodes without an edge to
+    with the logarithm of the longest chain. Each round is checkpointed. Nodes without an edge to
     another node are not returned; null nodes are ignored.
     """
-    links = stored(
+    checkpoint_root(edges.sparkSession)
+    links = (
         edges.where(F.col(left) != F.col(right))
         .select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b"))
-        .distinct(),
-        "component_links",
+        .distinct()
+        .checkpoint()
     )
     state = None
     while True:
-        before, links = links, stored(_small_star(_large_star(links)), "component_links")
-        discard(before)
+        links = _small_star(_large_star(links)).checkpoint()
         seen = links.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
         if seen == state:
             break

@@ -6,7 +6,6 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from trialspark.llm import chat_format
 from trialspark.llm.chat_format import escape, format_conversations, instruction_template, read_turns, unescape

@@ -40,16 +40,26 @@ def clean_assay(c) -> F.Column:
     return F.lower(F.trim(F.col(c) if isinstance(c, str) else c))
 
 
+def plain_readout(readout) -> F.Column:
+    """The text of a readout without spaces around it and without thousands commas."""
+    return F.regexp_replace(F.trim(F.col(readout)), ",", "")
+
+
+def below_limit(readout) -> F.Column:
+    """Whether a readout says that the value lies below a limit: '<LOD', or '<' with a number."""
+    txt = plain_readout(readout)
+    return (F.upper(txt) == F.lit("<LOD")) | txt.rlike(r"^<\s*[0-9]*\.?[0-9]+$")
+
+
 def parse_readout(readout, lod) -> tuple[F.Column, F.Column]:
     """(parseable, log10 value) of a text readout.
 
     A positive number gives its log10; '<LOD' or '<' with a number gives log10(LOD / 2) of the
     assay; anything else is unparseable. Thousands commas are removed first.
     """
-    txt = F.regexp_replace(F.trim(F.col(readout)), ",", "")
-    num = txt.try_cast("double")
+    num = plain_readout(readout).try_cast("double")
     positive = num.isNotNull() & ~F.isnan(num) & (num > 0) & (num < F.lit(float("inf")))
-    censored = (F.upper(txt) == F.lit("<LOD")) | txt.rlike(r"^<\s*[0-9]*\.?[0-9]+$")
+    censored = below_limit(readout)
     parseable = positive | censored
     value = F.when(positive, F.log10(num)).when(censored, safe_log10(F.col(lod) / F.lit(2.0)))
     return parseable, value
@@ -114,3 +124,21 @@ def current_values(acc: DataFrame) -> DataFrame:
         F.col("_cur.resp_call").alias("resp_call"),
         "n_results",
     )
+
+
+def changed_values(acc: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Values that differ between two extracts of the accepted results, each as known at its cutoff.
+
+    ``cutoffs`` is one row with the timestamps ``cutoff_1`` and ``cutoff_2``; nothing is known at a null
+    cutoff. Per key the current result at either cutoff comes from the same aggregate, so the results are
+    shuffled once.
+    """
+    result = F.struct("run_at", "result_id", "value")
+    known = [F.max(F.when(F.col("received_at") <= F.col(f"cutoff_{i}"), result)).alias(f"r{i}") for i in (1, 2)]
+    both = acc.join(F.broadcast(cutoffs)).groupBy("ptid", "visit", "assay").agg(*known)
+    first, second = F.col("r1.result_id"), F.col("r2.result_id")
+    change = F.when(first.isNull(), "added").when(second.isNull(), "removed").otherwise("replaced")
+    return both.where(~first.eqNullSafe(second)).select(
+        "ptid", "visit", "assay", change.alias("change"),
+        first.alias("result_id_1"), F.col("r1.value").alias("value_1"), second.alias("result_id_2"), F.col("r2.value").alias("value_2"),
+    )

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from trialspark.functions.exprs import keyed_uniform
 from trialspark.operators import glm
 from trialspark.operators.ranking import exact_percentiles, row_numbers
+from trialspark.session import run_folder
 
 # Tasks run NumPy code defined here; shipping this module's functions with the task (by value)
 # means executors need only NumPy and pandas, not this package on their path.
@@ -61,9 +62,9 @@ PRED_CLIP = 1e-5
 # ---------------------------------------------------------------------------------------------
 
 
-def scoring_cohort(current: DataFrame) -> DataFrame:
-    """Per-protocol, baseline-seronegative participants with outcome ``y`` and raw features."""
-    c = current.where((F.col("perprotocol") == 1) & (F.col("bserostatus") == 0))
+def scoring_cohort(current: DataFrame, population: str = "bserostatus = 0") -> DataFrame:
+    """Per-protocol participants of a population, given as an SQL condition, with outcome ``y`` and raw features."""
+    c = current.where(F.col("perprotocol") == 1).where(population)
     feats = {
         "sex": F.when(F.col("sex").isin(0, 1), F.col("sex")),
         "region_1": (F.col("region") == 1).cast("int"),
@@ -418,6 +419,10 @@ def cross_validate(train: DataFrame, features: list[str], corr: np.ndarray, seed
     for d in preds[1:]:
         allp = allp.unionByName(d)
     allp = allp.withColumn("v", F.col("v").cast("int")).withColumn("u", F.col("u").cast("int"))
+    # the weights, the leaderboard and the scores all read these predictions: score each model once
+    written = run_folder(spark, "fit_predictions")
+    allp.write.parquet(written)
+    allp = spark.read.schema(allp.schema).parquet(written)
 
     cands = CANDIDATES if trees else [c for c in CANDIDATES if c not in ("boosting", "forest")]
     weights, discrete = stack_candidates(allp, train, cands, v)

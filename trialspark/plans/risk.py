@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
@@ -21,6 +23,7 @@ from trialspark.session import run_folder
 from trialspark.sources.tables import read_table
 
 PLACEBO = 0
+SERONEGATIVE = "bserostatus = 0"
 
 
 # ---------------------------------------------------------------------------------------------
@@ -31,10 +34,10 @@ PLACEBO = 0
 class RiskInputs:
     """Cohort, drops, kept features, per-arm scalers and the scaled matrix of one scoring run."""
 
-    def __init__(self, cur: DataFrame):
+    def __init__(self, cur: DataFrame, population: str = SERONEGATIVE):
         # The cohort and the scalers are reread by every later step; checkpointing them keeps each
         # step's plan short and lets a lost executor recompute from here, not from the raw extract.
-        self.cohort = rk.scoring_cohort(cur).checkpoint()
+        self.cohort = rk.scoring_cohort(cur, population).checkpoint()
         self.long_raw = rk.features_long(self.cohort)
         # vaccinees never decide which features the model sees
         self.drops = rk.feature_drops(self.long_raw.where(F.col("trt") == PLACEBO))
@@ -55,10 +58,13 @@ def prepare_risk_features(spark: SparkSession, root: str, out: str | None = None
 
 
 def _training_frame(inp: RiskInputs, seed: int) -> DataFrame:
-    """Placebo rows as (ptid, y, x, fold, mem), checkpointed: every fit pass rereads it."""
+    """Placebo rows as (ptid, y, x, fold, mem), checkpointed: every fit pass rereads it.
+
+    They are sorted, since a forest draws its samples by the place of a row.
+    """
     mat = rk.to_matrix(inp.scaled_long.where(F.col("trt") == PLACEBO), inp.features)
     folded = rk.stratified_folds(mat, "y", rk.N_FOLDS, seed)
-    return rk.fold_memberships(folded, rk.N_FOLDS, seed).checkpoint()
+    return rk.fold_memberships(folded, rk.N_FOLDS, seed).sortWithinPartitions("ptid").checkpoint()
 
 
 def assign_folds(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
@@ -119,8 +125,11 @@ def _logit(p: Column) -> Column:
 
 
 def _combine(cands: list[str], weights: Column) -> Column:
-    """expit(sum_k a_k logit(p_k)) over the candidate columns, weights an array column."""
-    z = F.array(*[_logit(F.col(c)) for c in cands])
+    """expit(sum_k a_k logit(p_k)) over the candidate columns, weights an array column.
+
+    A candidate that could not be fitted has weight 0; its missing prediction doesn't count.
+    """
+    z = F.array(*[_logit(F.coalesce(F.col(c), F.lit(0.5))) for c in cands])
     eta = F.aggregate(F.zip_with(z, weights, lambda a, b: a * b), F.lit(0.0), lambda acc, t: acc + t)
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
 
@@ -195,9 +204,9 @@ class SavedEnsemble:
 class BaselineRun:
     """One cross-validated fit with its saved outputs under ``out``."""
 
-    def __init__(self, spark: SparkSession, cur: DataFrame, out: str, seed: int = 42, trees: bool = True):
+    def __init__(self, spark: SparkSession, cur: DataFrame, out: str, seed: int = 42, trees: bool = True, population: str = SERONEGATIVE):
         self.spark, self.out, self.seed = spark, out, seed
-        self.inputs = RiskInputs(cur)
+        self.inputs = RiskInputs(cur, population)
         self.train = _training_frame(self.inputs, seed)
         corr = placebo_spearman(self.train, len(self.inputs.features))
         self.result = rk.cross_validate(self.train, self.inputs.features, corr, seed, trees=trees)
@@ -293,11 +302,11 @@ def _content(rows: DataFrame) -> tuple:
     return tuple(rows.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(F.pmod(row, F.lit(1_000_003)))).first())
 
 
-def _baseline(spark: SparkSession, cur: DataFrame, name: str, seed: int, key: tuple | None = None) -> BaselineRun:
-    full_key = (id(spark), key, seed, _content(cur)) if key is not None else None
+def _baseline(spark: SparkSession, cur: DataFrame, name: str, seed: int, key: tuple | None = None, population: str = SERONEGATIVE) -> BaselineRun:
+    full_key = (id(spark), key, seed, population, _content(cur)) if key is not None else None
     if full_key is not None and full_key in _RUNS:
         return _RUNS[full_key]
-    run = BaselineRun(spark, cur, run_folder(spark, name), seed)
+    run = BaselineRun(spark, cur, run_folder(spark, name), seed, population=population)
     if full_key is not None:
         _RUNS[full_key] = run
     return run
@@ -312,16 +321,21 @@ def _scores_of(run: BaselineRun) -> DataFrame:
     return run.spark.read.parquet(out)
 
 
+def baseline_run(spark: SparkSession, root: str, seed: int = 42) -> BaselineRun:
+    """The fit on the current rows, shared by all jobs that report on it."""
+    return _baseline(spark, current(spark, root), "risk_score_baseline", seed, key=(root, "current"))
+
+
 def risk_score_baseline(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Baseline risk score of every scoring-cohort member: held-out for placebo rows, full fit for
     vaccinees; saves the ensemble, scalers, held-out predictions and leaderboard."""
-    run = _baseline(spark, current(spark, root), "risk_score_baseline", seed, key=(root, "current"))
+    run = baseline_run(spark, root, seed)
     return _scores_of(run)
 
 
 def cross_validated_leaderboard(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Candidates and ensembles ranked by cross-validated AUC on the placebo arm."""
-    run = _baseline(spark, current(spark, root), "risk_score_baseline", seed, key=(root, "current"))
+    run = baseline_run(spark, root, seed)
     return run.board.select("candidate", "cv_auc", "se", "ci_low", "ci_high", "rank")
 
 
@@ -332,7 +346,7 @@ def ensemble_explanation(spark: SparkSession, root: str, seed: int = 42) -> Data
     Columns: candidate, weight, is_discrete, term, coefficient, odds_ratio, importance. Rows with a
     null term carry the candidate's weight alone (mean, or a candidate without kept features).
     """
-    run = _baseline(spark, current(spark, root), "risk_score_baseline", seed, key=(root, "current"))
+    run = baseline_run(spark, root, seed)
     m = run.model
     rows = []
     for c, w in zip(m.cands, m.weights):
@@ -421,6 +435,59 @@ def reuse_or_refit(spark: SparkSession, cur: DataFrame, previous: str, seed: int
     return scores.select("ptid", "risk_score", "standardized_risk_score", F.lit(False).alias("reused"))
 
 
+# ---------------------------------------------------------------------------------------------
+# One model per population
+# ---------------------------------------------------------------------------------------------
+
+#: Populations that share no participant: their scores form one column.
+DISJOINT = {"seronegative": SERONEGATIVE, "seropositive": "bserostatus = 1"}
+DOMESTIC = "bserostatus = 0 and region = 0"
+
+
+class OverlapError(RuntimeError):
+    """A participant belongs to several populations that must share none."""
+
+
+def population_scores(spark: SparkSession, cur: DataFrame, name: str, population: str, seed: int = 42, key: tuple | None = None) -> DataFrame:
+    """(ptid, trt, risk_score, standardized_risk_score) of a population by a model of its own, whose parts are saved.
+
+    Without both outcomes among its placebo recipients there is nothing to learn, and the scores are null.
+    """
+    cohort = rk.scoring_cohort(cur, population)
+    if cohort.where(F.col("trt") == PLACEBO).select("y").distinct().count() < 2:
+        none = F.lit(None).cast("double")
+        return cohort.select("ptid", "trt", none.alias("risk_score"), none.alias("standardized_risk_score"))
+    return _scores_of(_baseline(spark, cur, f"risk_{name}", seed, key, population))
+
+
+def stack_populations(scores: dict[str, DataFrame]) -> DataFrame:
+    """The scores of populations under each other, with ``population``; fails if a participant comes twice."""
+    stacked = reduce(DataFrame.unionByName, [s.withColumn("population", F.lit(name)) for name, s in scores.items()])
+    twice = stacked.groupBy("ptid").count().where("count > 1")
+    examples = [r["ptid"] for r in twice.orderBy("ptid").limit(5).collect()]
+    if examples:
+        raise OverlapError(f"{twice.count()} participants in several populations, such as {', '.join(examples)}")
+    return stacked
+
+
+def score_subpopulations(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Scores of seronegative and seropositive participants by a model for each, and of domestic seronegative ones by a third.
+
+    The three fits don't depend on each other and run side by side.
+    """
+    cur = current(spark, root)
+    populations = DISJOINT | {"domestic": DOMESTIC}
+    with ThreadPoolExecutor(len(populations)) as pool:
+        fits = {name: pool.submit(population_scores, spark, cur, name, p, seed, (root, "current")) for name, p in populations.items()}
+    scores = {name: fit.result() for name, fit in fits.items()}
+    domestic = scores.pop("domestic")
+    stacked = stack_populations(scores)
+    second = domestic.select("ptid", F.col("risk_score").alias("risk_score2"), F.col("standardized_risk_score").alias("standardized_risk_score2"))
+    return stacked.join(second, "ptid", "left").select(
+        "ptid", "trt", "population", "risk_score", "standardized_risk_score", "risk_score2", "standardized_risk_score2"
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Score densities
 # ---------------------------------------------------------------------------------------------

@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trialspark.operators.terms import Term, term_column, term_values
+
 # Tasks run NumPy code defined here; shipping this module's functions with the task (by value)
 # means executors need only NumPy and pandas, not this package on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -45,13 +47,14 @@ class FitSpec:
     fit_id: int
     v: int
     u: int
-    features: list[int]
+    features: list[Term]
     lam: float = 0.0
     beta: np.ndarray = field(default=None)
     converged: bool = False
     n_iter: int = 0
     hessian: np.ndarray = field(default=None)
     n_rows: float = 0.0
+    log_likelihood: float = 0.0
 
     def __post_init__(self):
         if self.beta is None:
@@ -72,8 +75,8 @@ def _test_mask(mem: np.ndarray, fold: np.ndarray, v: int, u: int) -> np.ndarray:
     return np.zeros(len(fold), dtype=bool)
 
 
-def _design(x: np.ndarray, feats: list[int]) -> np.ndarray:
-    return np.hstack([np.ones((x.shape[0], 1)), x[:, feats]]) if feats else np.ones((x.shape[0], 1))
+def _design(x: np.ndarray, feats: list[Term]) -> np.ndarray:
+    return np.column_stack([np.ones(x.shape[0]), *(term_values(x, t) for t in feats)])
 
 
 def _sigmoid(eta: np.ndarray) -> np.ndarray:
@@ -108,29 +111,39 @@ def _newton_stats(train: DataFrame, fits: list[FitSpec], v_count: int) -> dict[i
                     continue
                 xs = _design(x[mask], feats)
                 ys = y[mask]
-                mu = _sigmoid(xs @ beta)
+                eta = xs @ beta
+                mu = _sigmoid(eta)
                 w = mu * (1.0 - mu)
                 h = xs.T @ (xs * w[:, None])
                 g = xs.T @ (ys - mu)
-                eps = 1e-15
-                ll = float(np.sum(ys * np.log(mu + eps) + (1 - ys) * np.log(1 - mu + eps)))
-                vec = np.concatenate([h.ravel(), g, [ll, float(mask.sum())]])
+                ll = float(np.sum(ys * eta - np.logaddexp(0.0, eta)))
+                vec = np.concatenate([h[np.triu_indices(len(beta))], g, [ll, float(mask.sum())]])
                 acc[fid] = acc[fid] + vec if fid in acc else vec
         if acc:
-            rows = [(fid, i, float(val)) for fid, vec in acc.items() for i, val in enumerate(vec)]
-            yield pd.DataFrame(rows, columns=["fit_id", "pos", "val"])
+            sizes = [len(vec) for vec in acc.values()]
+            places = np.concatenate([np.arange(n) for n in sizes])
+            yield pd.DataFrame({"fit_id": np.repeat(list(acc), sizes), "pos": places, "val": np.concatenate(list(acc.values()))})
 
     summed = (
         train.select("x", "y", "mem")
         .mapInPandas(stats, _STAT_SCHEMA)
         .groupBy("fit_id", "pos")
         .agg(F.sum("val").alias("val"))
-        .collect()
+        .toArrow()
     )
-    out: dict[int, dict[int, float]] = {}
-    for r in summed:
-        out.setdefault(r["fit_id"], {})[r["pos"]] = r["val"]
-    return {fid: np.array([d[i] for i in range(len(d))]) for fid, d in out.items()}
+    ids, pos, val = (summed[c].to_numpy() for c in ("fit_id", "pos", "val"))
+    order = np.lexsort((pos, ids))
+    found, starts = np.unique(ids[order], return_index=True)
+    sizes = {f.fit_id: len(f.beta) for f in fits}
+    return {int(fid): _unpacked(vec, sizes[fid]) for fid, vec in zip(found, np.split(val[order], starts[1:]))}
+
+
+def _unpacked(vec: np.ndarray, k: int) -> np.ndarray:
+    """Restores the lower half of the k x k matrix at the start of ``vec``, of which tasks send the upper half only."""
+    half = k * (k + 1) // 2
+    h = np.zeros((k, k))
+    h[np.triu_indices(k)] = vec[:half]
+    return np.concatenate([(h + np.triu(h, 1).T).ravel(), vec[half:]])
 
 
 def _lasso_cd(h: np.ndarray, c: np.ndarray, lam: float, n: float, start: np.ndarray, sweeps: int = 200) -> np.ndarray:
@@ -196,6 +209,51 @@ def fit_logistic(train: DataFrame, fits: list[FitSpec], v_count: int, max_iter:
     return fits
 
 
+def maximise_likelihood(train: DataFrame, fits: list[FitSpec], v_count: int, tolerance: float = 1e-10, max_iter: int = 80) -> list[FitSpec]:
+    """Newton steps, halved where they overshoot, until no step raises a fit's ``log_likelihood``.
+
+    Rows that a fit separates let its coefficients grow without end while the likelihood nears its supremum; that
+    counts as success here. Without rows the log-likelihood is 0.
+    """
+    best = {f.fit_id: (-math.inf, f.beta) for f in fits}
+    active = list(fits)
+    for _ in range(max_iter):
+        if not active:
+            break
+        stats = _newton_stats(train, active, v_count)
+        still = []
+        for f in active:
+            vec = stats.get(f.fit_id)
+            if vec is None:
+                continue
+            k = len(f.beta)
+            before, beta = best[f.fit_id]
+            now = vec[-2]
+            if now < before - tolerance:
+                f.beta = (f.beta + beta) / 2
+                still.append(f)
+                continue
+            best[f.fit_id] = (now, f.beta)
+            f.log_likelihood, f.n_rows, f.hessian = now, vec[-1], vec[: k * k].reshape(k, k)
+            if now - before <= tolerance:
+                f.converged = True
+                continue
+            f.beta = f.beta + np.linalg.lstsq(f.hessian + RIDGE * np.eye(k), vec[k * k : k * k + k], rcond=None)[0]
+            still.append(f)
+        active = still
+    for f in fits:
+        f.beta = best[f.fit_id][1]
+    return fits
+
+
+def cross_products(train: DataFrame, terms: list[Term], v_count: int) -> np.ndarray:
+    """X'X of the intercept and ``terms`` over all training rows, in one pass; zeros without rows."""
+    k = len(terms) + 1
+    found = _newton_stats(train, [FitSpec(0, 0, 0, terms)], v_count)
+    # with all coefficients 0 every row weighs 1/4
+    return 4 * found[0][: k * k].reshape(k, k) if found else np.zeros((k, k))
+
+
 def wald_pvalue(f: FitSpec, j: int = 1) -> float:
     """Two-sided Wald p-value of coefficient ``j``; 1 when not estimable."""
     if f.hessian is None or not f.converged:
@@ -274,9 +332,10 @@ def held_out_predictions(data: DataFrame, fits: list[FitSpec], v_count: int) ->
     return data.select("ptid", "x", "y", "mem", "fold").mapInPandas(predict, _PRED_SCHEMA)
 
 
-def linear_predictor(beta: np.ndarray, features: list[int], x_col: str = "x") -> F.Column:
-    """``beta0 + sum beta_j x[j]`` as a JVM expression, for scoring without Python."""
+def linear_predictor(beta: np.ndarray, features: list[Term], x: F.Column | None = None) -> F.Column:
+    """``beta0 + sum beta_j term_j`` over the feature array ``x`` as a JVM expression, for scoring without Python."""
+    x = F.col("x") if x is None else x
     expr = F.lit(float(beta[0]))
-    for coef, j in zip(beta[1:], features):
-        expr = expr + F.lit(float(coef)) * F.element_at(F.col(x_col), j + 1)
+    for coef, term in zip(beta[1:], features):
+        expr = expr + F.lit(float(coef)) * term_column(x, term)
     return expr

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialspark.llm.storage import brief_shuffles
 from trialspark.session import checkpoint_root
 
 
@@ -18,19 +19,20 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
     another node are not returned; null nodes are ignored.
     """
     checkpoint_root(edges.sparkSession)
-    links = (
-        edges.where(F.col(left) != F.col(right))
-        .select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b"))
-        .distinct()
-        .checkpoint()
-    )
     state = None
-    while True:
-        links = _small_star(_large_star(links)).checkpoint()
-        seen = links.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
-        if seen == state:
-            break
-        state = seen
+    with brief_shuffles(edges.sparkSession):
+        links = (
+            edges.where(F.col(left) != F.col(right))
+            .select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b"))
+            .distinct()
+            .checkpoint()
+        )
+        while True:
+            links = _small_star(_large_star(links)).checkpoint()
+            seen = links.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
+            if seen == state:
+                break
+            state = seen
     roots = links.select(F.col("b").alias("node")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         roots.select("node", F.col("node").alias("component"))

@@ -7,11 +7,12 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates, mix
-from trialspark.llm import decontamination
+from trialspark.llm import decontamination, overlap
 from trialspark.llm.components import connected_components
 from trialspark.llm.decontamination import find_contaminated, without_contaminated
 from trialspark.llm.license_scan import PHRASES, compile_template, scan_licenses
@@ -308,3 +309,28 @@ def test_corpus_operators_on_empty_tables(spark):
     assert place_on_shards(docs.select("doc_id"), ["a", "b"]).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<double>")
     assert nearest_vectors(vectors, F.col("vec_id") % 100 == 0).count() == 0
+
+
+def test_sets_packed_together_equal_sets_packed_alone():
+    rng = np.random.default_rng(2)
+    sizes = [1, 16, 17, 0, 900, 3]
+    begins = np.concatenate([[0], np.cumsum(sizes)])
+    hashes = rng.integers(0, 1 << 48, begins[-1], dtype=np.uint64)
+    hashes[2:5] = hashes[1]
+    counts, grams, bits = overlap.packed_sets(hashes, begins)
+    sets = [np.unique(hashes[a:b]) for a, b in zip(begins[:-1], begins[1:])]
+    assert counts.to_pylist() == [len(s) for s in sets]
+    assert grams.to_pylist() == [overlap.pack(s) for s in sets]
+    full = [i for i, s in enumerate(sets) if len(s)]
+    assert [bits.to_pylist()[i] for i in full] == [overlap.parity_bitmap(sets[i]) for i in full]
+
+
+def test_differing_bits_of_bitmaps_of_different_widths():
+    rng = np.random.default_rng(3)
+    maps = [[overlap.parity_bitmap(rng.integers(0, 1 << 48, n, dtype=np.uint64)) for n in sizes] for sizes in ([5, 40, 300, 7], [6, 9, 20, 500])]
+    one, two = (pa.array([b"12345678", *side], pa.binary())[1:] for side in maps)
+    want = []
+    for a, b in zip(*maps):
+        width = min(len(a), len(b)) // 8
+        want.append(int(np.bitwise_count(overlap._folded(a, width) ^ overlap._folded(b, width)).sum()))
+    assert overlap._differing_bits(one, two).tolist() == want

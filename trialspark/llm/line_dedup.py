@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialspark.llm.components import connected_components
-from trialspark.llm.overlap import HASH_BITS, in_filter, node_filter, pack, parity_bitmap, similar_nodes
+from trialspark.llm.overlap import HASH_BITS, in_filter, node_filter, packed_sets, similar_nodes
 from trialspark.llm.storage import discard, free_name, stored
 from trialspark.llm.text import byte_class, mix, running_hash, span_hashes, text_blocks, word_spans
 
@@ -126,16 +126,11 @@ def line_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
                 wanted = wanted[_first_seen(lines[wanted], seen)]
                 shingles, begins = _line_shingles(sums, starts[wanted], ends[wanted])
                 shingles >>= np.uint64(64 - HASH_BITS)
-                sets = [np.unique(shingles[a:b]) for a, b in zip(begins[:-1], begins[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(lines[wanted]),
-                        pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array([pack(s) for s in sets], pa.binary()),
-                        pa.array([parity_bitmap(s) for s in sets], pa.binary()),
-                    ],
-                    ["node", "n", "grams", "bits"],
-                )
+                # lines that begin within the same 65,536 shingles are sorted together
+                cuts = np.unique(np.append(np.searchsorted(begins[:-1], np.arange(0, begins[-1], 1 << 16)), len(wanted)))
+                for a, b in zip(cuts[:-1], cuts[1:]):
+                    sets = packed_sets(shingles[begins[a] : begins[b]], begins[a : b + 1] - begins[a])
+                    yield pa.RecordBatch.from_arrays([pa.array(lines[wanted[a:b]]), *sets], ["node", "n", "grams", "bits"])
 
     return docs.select("text").mapInArrow(run, "node long, n long, grams binary, bits binary")
 

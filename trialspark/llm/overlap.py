@@ -44,6 +44,28 @@ def parity_bitmap(hashes: np.ndarray) -> bytes:
     return np.packbits(np.bincount((hashes & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1).tobytes()
 
 
+def packed_sets(hashes: np.ndarray, begins: np.ndarray) -> list[pa.Array]:
+    """Sizes, members as by ``pack`` and bitmaps as by ``parity_bitmap`` of many small sets, with one sort for all.
+
+    Set i holds the 48-bit ``hashes`` from ``begins[i]`` on, in any order and with repeats. There may be 65,536 sets.
+    """
+    n = len(begins) - 1
+    owner = np.repeat(np.arange(n, dtype=np.uint64), np.diff(begins))
+    members = np.unique(hashes | owner << np.uint64(HASH_BITS))
+    owner = (members >> np.uint64(HASH_BITS)).astype(np.int64)
+    sizes = np.bincount(owner, minlength=n)
+    widths = np.maximum(64, 1 << np.frexp(np.maximum(4 * sizes - 1, 0))[1].astype(np.int64))
+    starts = np.concatenate([[0], np.cumsum(widths)])
+    slots = starts[owner] + (members & (widths[owner] - 1).astype(np.uint64)).astype(np.int64)
+    bits = np.packbits(np.bincount(slots, minlength=starts[-1]) & 1)
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    return [pa.array(sizes), _binary(pack(members), 6 * ends), _binary(bits, starts // 8)]
+
+
+def _binary(data, offsets: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
+
+
 def meetings(keys: DataFrame) -> DataFrame:
     """Groups the nodes that hold the same key, split where no partners can stand on both sides.
 
@@ -94,6 +116,53 @@ def _folded(bits: bytes, width: int) -> np.ndarray:
     return words
 
 
+#: Words of bitmaps that are compared at once.
+COMPARED_WORDS = 1 << 20
+
+
+def _differing_bits(one: pa.Array, two: pa.Array) -> np.ndarray:
+    """In how many bits the bitmaps of each row differ, at the width of the smaller one."""
+    sides = []
+    for side in (one, two):
+        offsets = np.frombuffer(side.buffers()[1], np.int32)[side.offset : side.offset + len(side) + 1] // 8
+        data = side.buffers()[2]
+        sides.append((offsets[:-1].astype(np.int64), np.diff(offsets), np.frombuffer(data, np.uint64, data.size // 8)))
+    differ = np.zeros(len(one), np.int64)
+    widths, which = np.unique(np.stack([sides[0][1], sides[1][1]]), axis=1, return_inverse=True)
+    for i, pair in enumerate(widths.T.tolist()):
+        rows = np.flatnonzero(which.ravel() == i)
+        step = max(1, COMPARED_WORDS // max(pair))
+        for part in (rows[at : at + step] for at in range(0, len(rows), step)):
+            maps = []
+            for (starts, _, words), width in zip(sides, pair):
+                found = words[starts[part, None] + np.arange(width)]
+                while found.shape[1] > min(pair):
+                    half = found.shape[1] // 2
+                    found = found[:, :half] ^ found[:, half:]
+                maps.append(found)
+            differ[part] = np.bitwise_count(maps[0] ^ maps[1]).sum(1, dtype=np.int64)
+    return differ
+
+
+def _may_link(one, two, differ, percent: int) -> np.ndarray:
+    """If sets of these sizes, whose bitmaps differ in so many bits, can reach the threshold."""
+    total = one + two
+    return ((100 + percent) * (total - differ) >= 2 * percent * total) & (100 * np.minimum(one, two) >= percent * np.maximum(one, two))
+
+
+def _pair_candidates(pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose bitmaps allow the threshold; ``pairs`` also has both sizes and bitmaps."""
+
+    def run(batches):
+        for batch in batches:
+            if len(batch):
+                sizes = (batch.column(i).to_numpy() for i in (2, 4))
+                may = _may_link(*sizes, _differing_bits(batch.column(3), batch.column(5)), percent)
+                yield batch.filter(pa.array(may)).select(["a", "b"])
+
+    return pairs.select("a", "b", "a_size", "a_bits", "b_size", "b_bits").mapInArrow(run, "a long, b long")
+
+
 def _tile_candidates(tiles: DataFrame, percent: int) -> DataFrame:
     """Pairs of a tile's sides that lie in different parts and whose bitmaps allow the threshold: ``a, b``."""
 
@@ -108,9 +177,7 @@ def _tile_candidates(tiles: DataFrame, percent: int) -> DataFrame:
                 node, part, size = ([side.field(f).to_numpy() for side in sides] for f in ("node", "part", "size"))
                 for i in range(len(maps[0])):
                     differ = np.bitwise_count(maps[0][i] ^ maps[1]).sum(1, dtype=np.int64)
-                    total = size[0][i] + size[1]
-                    may = (100 + percent) * (total - differ) >= 2 * percent * total
-                    may &= 100 * np.minimum(size[0][i], size[1]) >= percent * np.maximum(size[0][i], size[1])
+                    may = _may_link(size[0][i], size[1], differ, percent)
                     found = node[1][may & (part[1] != part[0][i])]
                     left.append(np.full(len(found), node[0][i]))
                     right.append(found)
@@ -242,15 +309,12 @@ def similar_nodes(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """
     marks = sets.where("bits is not null").groupBy("node").agg(F.first("n").alias("size"), F.first("bits").alias("bits"))
 
-    def member(side: str) -> DataFrame:
-        alone = F.array(F.struct("node", F.col("node").alias("part"), "size", "bits"))
-        return marks.select(F.col("node").alias(side), alone.alias(f"{side}_"))
-
     def linked(pairs: DataFrame) -> DataFrame:
-        return settled(pairs.distinct().join(member("a"), "a").join(member("b"), "b").select("a_", "b_"))
+        a, b = (marks.toDF(side, f"{side}_size", f"{side}_bits") for side in ("a", "b"))
+        return settled(_pair_candidates(pairs.where("a != b").distinct().join(a, "a").join(b, "b"), percent))
 
-    def settled(tiles: DataFrame) -> DataFrame:
-        candidates = stored(_tile_candidates(tiles, percent), "pairs")
+    def settled(found: DataFrame) -> DataFrame:
+        candidates = stored(found, "pairs")
         links = stored(_linked(candidates, sets, percent), "links")
         discard(candidates)
         return links
@@ -264,6 +328,6 @@ def similar_nodes(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     links = links.unionByName(linked(_chance_pairs(members, percent)))
     discard(members)
     members = _mixed_members(met, parts(links))
-    links = links.unionByName(settled(_tiles(members, marks, percent)))
+    links = links.unionByName(settled(_tile_candidates(_tiles(members, marks, percent), percent)))
     discard(members)
     return links

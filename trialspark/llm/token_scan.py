@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trialspark.llm.storage import single_row_batches, stored
+
 BLOCK_TOKENS = 1 << 20
 
 
@@ -21,7 +23,7 @@ def count_tokens(spark: SparkSession, path: str, separator: int, token_bytes: in
     Identifiers are little-endian and unsigned, ``token_bytes`` (1, 2, 4 or 8) wide. The separator is not
     counted. Two separators in a row enclose an empty document; tokens after the last separator are a
     document of their own; an empty file has none. A file whose size is no multiple of the width
-    raises an error. Spark reads a file as one row, so files must stay below 2 GB; write many.
+    raises an error. Spark reads a file as one row, which a task holds in memory: write many small files, none above 2 GB.
     """
     kind = np.dtype(f"<u{token_bytes}")
 
@@ -42,7 +44,8 @@ def count_tokens(spark: SparkSession, path: str, separator: int, token_bytes: in
                     )
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).where("length > 0")
-    blocks = files.select("path", "content").mapInArrow(run, "file string, block int, ends array<long>")
+    with single_row_batches(spark):
+        blocks = stored(files.select("path", "content").mapInArrow(run, "file string, block int, ends array<long>"), "token_blocks")
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     stitched = blocks.select(
         "file",

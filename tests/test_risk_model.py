@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from trialspark.operators import glm
@@ -121,3 +122,39 @@ def test_scores_meet_their_contract_without_tree_learners(spark, medium_dir, tmp
     a = {r.ptid: r.pred for r in saved.predict(saved.matrix(vacc)).collect()}
     b = {r.ptid: r.pred for r in run.model.predict(run.model.matrix(vacc)).collect()}
     assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-12 for k in a)
+
+
+def test_trees_on_merged_rows_equal_trees_on_single_rows(spark):
+    df, *_ = _synthetic(spark)
+    df = df.withColumn("x", F.transform("x", lambda v: F.round(v * 2) / 2))
+    df = df.withColumn("binned", rk.binned(F.col("x"), 3, rk.tree_bins(df))).checkpoint()
+    models = rk.fit_trees(df, {(0, 0): 600, (2, 1): 384}, 42)
+    for v, u in ((0, 0), (2, 1)):
+        single = df.where((F.get("mem", F.lit(v)) > 0) & (F.get("mem", F.lit(v)) != u))
+        single = single.select(array_to_vector("binned").alias("features"), F.col("y").alias("label"), F.lit(1.0).alias("weight"))
+        n = single.count()
+        plain = rk._tree_estimators(42, n)["boosting"].fit(single)
+        merged = models[("boosting", v, u)]
+        rows = rk.tree_probabilities(rk.tree_probabilities(df, {"merged": merged}), {"plain": plain}).select("merged", "plain").collect()
+        assert max(abs(r.merged - r.plain) for r in rows) < 1e-9
+        assert len({round(r.plain, 6) for r in rows}) > 3
+    assert models[("forest", 0, 0)].getNumTrees == 100
+
+
+def test_values_are_cut_into_equally_full_ranges(spark):
+    df = spark.range(1000).select(F.array(F.col("id").cast("double"), (F.col("id") % 2).cast("double")).alias("x"))
+    bins = rk.tree_bins(df)
+    assert list(bins) == [0]
+    sizes = df.groupBy(rk.binned(F.col("x"), 2, bins)[0].alias("range")).count().collect()
+    assert len(sizes) == rk.TREE_BINS and all(30 <= r["count"] <= 33 for r in sizes)
+
+
+def test_held_out_loss_equals_that_of_the_predictions(spark):
+    df, *_ = _synthetic(spark)
+    fits = [glm.FitSpec(0, 0, 2, [0, 1], beta=np.array([-1.0, 1.0, 0.5])), glm.FitSpec(1, 3, 1, [0, 1], beta=np.array([0.2, 0.0, 3.0]))]
+    y = {r.ptid: r.y for r in df.collect()}
+    want = {0: 0.0, 1: 0.0}
+    for r in glm.held_out_predictions(df, fits, 6).collect():
+        want[r.fit_id] -= np.log(r.pred if y[r.ptid] else 1 - r.pred)
+    got = glm.held_out_loss(df, fits, 6)
+    assert all(abs(got[i] - want[i]) < 1e-8 for i in want)

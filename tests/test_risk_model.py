@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
+import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -158,3 +160,47 @@ def test_held_out_loss_equals_that_of_the_predictions(spark):
         want[r.fit_id] -= np.log(r.pred if y[r.ptid] else 1 - r.pred)
     got = glm.held_out_loss(df, fits, 6)
     assert all(abs(got[i] - want[i]) < 1e-8 for i in want)
+
+
+def _cohort(spark, n=400):
+    # made-up participants: a value that every arm lacks at times, one that is constant in an arm, and a continuous one
+    rng = np.random.default_rng(8)
+    rows = [(f"P{i:03d}", i % 2, int(rng.random() < 0.2), None if i % 7 == 0 else float(i % 5), 1.3 if i % 2 else float(i % 4), float(rng.normal())) for i in range(n)]
+    return spark.createDataFrame(rows, "ptid string, trt int, y int, a double, b double, c double"), ["a", "b", "c"]
+
+
+def test_features_are_filled_and_scaled_within_the_arm(spark):
+    cohort, names = _cohort(spark)
+    long = rk.features_long(cohort, names)
+    params = rk.scaler_params(rk.value_counts(long))
+    found = {r.ptid: r.x for r in rk.scaled_matrix(cohort, params, names).collect()}
+    rows = cohort.toPandas()
+    for trt, arm in rows.groupby("trt"):
+        filled = arm[names].fillna(arm[names].median())
+        want = (filled - filled.mean()) / filled.std()
+        want.loc[:, filled.nunique() == 1] = 0.0
+        assert np.allclose([found[p] for p in arm.ptid], want.to_numpy(), atol=1e-9)
+    slow = {r.ptid: r.x for r in rk.to_matrix(rk.scale_long(long, params), names).collect()}
+    assert slow.keys() == found.keys() and all(np.allclose(slow[p], found[p], atol=1e-12) for p in found)
+
+
+@pytest.mark.parametrize("sent", [0, 1000])
+def test_rank_correlations_equal_those_of_pandas(spark, monkeypatch, sent):
+    monkeypatch.setattr(risk, "BROADCAST_VALUES", sent)
+    df, x, *_ = _synthetic(spark)
+    x = np.column_stack([x[:, 0], np.round(x[:, 0] + x[:, 1]), x[:, 2] * 0])
+    both = spark.createDataFrame([(f"P{i:04d}", [float(t) for t in row]) for i, row in enumerate(x)], "ptid string, x array<double>")
+    found = risk.placebo_spearman(df.drop("x").join(both, "ptid"), 3)
+    want = pd.DataFrame(x).corr("spearman").fillna(0.0).to_numpy()
+    assert np.allclose(found, want, atol=1e-9)
+
+
+def test_inner_folds_are_balanced_in_every_training_set(spark):
+    rows = spark.range(500).select(F.concat(F.lit("P"), "id").alias("ptid"), (F.col("id") % 10 == 0).cast("int").alias("y"))
+    found = rk.fold_memberships(rk.stratified_folds(rows).checkpoint()).toPandas()
+    mem = np.array(found.mem.tolist())
+    assert len(found) == 500 and (mem[:, 0] > 0).all()
+    for s in range(1, 6):
+        assert ((mem[:, s] == 0) == (found.fold == s)).all()
+        sizes = found[mem[:, s] > 0].groupby(["y", mem[mem[:, s] > 0, s]]).size()
+        assert all(n.max() - n.min() <= 1 for _, n in sizes.groupby("y"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import threading
+from types import SimpleNamespace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -204,3 +207,23 @@ def test_inner_folds_are_balanced_in_every_training_set(spark):
         assert ((mem[:, s] == 0) == (found.fold == s)).all()
         sizes = found[mem[:, s] > 0].groupby(["y", mem[mem[:, s] > 0, s]]).size()
         assert all(n.max() - n.min() <= 1 for _, n in sizes.groupby("y"))
+
+
+def test_a_refit_runs_beside_the_fit_on_the_first_cut(spark, monkeypatch, tmp_path):
+    # made-up participants, of whom one is new in the second cut; each fit waits for the other to begin
+    rows = spark.createDataFrame([("a", 1, 0), ("b", 2, 1)], "ptid string, data_cut int, y int")
+    both, runs = threading.Barrier(2), {}
+
+    def fit(session, cur, name, *args, **options):
+        if name not in runs:
+            both.wait(timeout=30)
+            runs[name] = SimpleNamespace(out=str(tmp_path / name))
+        return runs[name]
+
+    monkeypatch.setattr(risk, "read_table", lambda *args: rows)
+    monkeypatch.setattr(risk, "compared_inputs", lambda cur: cur.select("ptid", "y"))
+    monkeypatch.setattr(risk, "_baseline", fit)
+    monkeypatch.setattr(risk, "_scores_of", lambda run: rows.select("ptid", F.lit(1.0).alias("risk_score"), F.lit(0.0).alias("standardized_risk_score")))
+    found = risk.score_reuse_or_refit(spark, "participants").collect()
+    assert sorted(runs) == ["risk_cut1", "risk_refit"]
+    assert len(found) == 2 and not any(r.reused for r in found)

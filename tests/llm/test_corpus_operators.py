@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates, mix
-from trialspark.llm import decontamination, overlap
+from trialspark.llm import decontamination, line_dedup, overlap
 from trialspark.llm.components import connected_components
 from trialspark.llm.decontamination import find_contaminated, without_contaminated
 from trialspark.llm.license_scan import PHRASES, compile_template, scan_licenses
@@ -334,3 +334,36 @@ def test_differing_bits_of_bitmaps_of_different_widths():
         width = min(len(a), len(b)) // 8
         want.append(int(np.bitwise_count(overlap._folded(a, width) ^ overlap._folded(b, width)).sum()))
     assert overlap._differing_bits(one, two).tolist() == want
+
+
+def test_sets_of_shorter_hashes_take_fewer_bytes():
+    hashes = np.sort(np.random.default_rng(4).integers(0, 1 << 40, 50, dtype=np.uint64))
+    grams = overlap.packed_sets(hashes, np.array([0, 20, 50]), 40)[1]
+    assert [len(g) for g in grams.to_pylist()] == [100, 150]
+    assert np.concatenate([overlap.unpack(g, 40) for g in grams.to_pylist()]).tolist() == hashes.tolist()
+
+
+def test_a_filter_of_nodes_takes_one_bit_per_slot(spark):
+    nodes = np.array([0, 1, 9, -5, 1 << 40, 77_777_777_777])
+    bits = overlap.node_filter(spark.createDataFrame([(int(n),) for n in nodes], "node long"))
+    assert bits.nbytes == overlap.FILTER_BITS // 8
+    assert overlap.in_filter(bits, nodes).all() and not overlap.in_filter(bits, nodes + 2).any()
+
+
+def test_empty_bins_take_over_the_next_filled_one():
+    rng = np.random.default_rng(6)
+    sizes = [1, 2, 30, 400]
+    shingles = rng.integers(0, 1 << 63, sum(sizes), dtype=np.uint64) * np.uint64(2)
+    begins = np.concatenate([[0], np.cumsum(sizes)])
+    bins = line_dedup.BANDS * line_dedup.BAND_ROWS
+    want = []
+    for a, b in zip(begins[:-1], begins[1:]):
+        least: dict[int, int] = {}
+        for h in shingles[a:b].tolist():
+            slot = (h >> 32) * bins >> 32
+            least[slot] = min(least.get(slot, 1 << 32), h & 0xFFFFFFFF)
+        want.append([next(least[(i + k) % bins] for k in range(bins) if (i + k) % bins in least) for i in range(bins)])
+    factors = line_dedup.mix(np.arange(1, line_dedup.BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+    rows = np.array(want, np.uint64).reshape(len(sizes), line_dedup.BANDS, -1)
+    keys = line_dedup.mix((rows * factors).sum(2) + np.arange(line_dedup.BANDS, dtype=np.uint64))
+    assert (line_dedup._band_keys(shingles, begins) == keys).all()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import duckdb
 import numpy as np
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from conftest import duck
@@ -144,3 +145,12 @@ def test_agreement_matches_pairwise_counting(spark, small_dir):
 
 def test_duckdb_is_available():
     assert duckdb.connect().execute("SELECT 1").fetchall() == [(1,)]
+
+
+def test_endpoints_are_written_without_sorting_them_first(spark, small_dir, tmp_path, monkeypatch):
+    name, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before, parted = spark.conf.get(name), DataFrameWriter.partitionBy
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda self, *cols: seen.append(int(spark.conf.get(name))) or parted(self, *cols))
+    found = variants.variant_endpoints_hotdeck(spark, small_dir, out=str(tmp_path / "out"))
+    assert seen and seen[0] >= found.select("origin", "target").distinct().count()
+    assert spark.conf.get(name) == before

@@ -12,7 +12,7 @@ from trialspark.operators.checks import attach_aligned as join_aligned
 from trialspark.operators.endpoints import HORIZON_OFFSET_D29, HORIZONS_D1, first_case_mark
 from trialspark.operators.hotdeck import hot_deck
 from trialspark.plans.common import CURRENT_SQL, current
-from trialspark.session import run_folder
+from trialspark.session import run_folder, setting
 from trialspark.sources.tables import read_table
 
 # Lineages that make up the Omicron target group.
@@ -121,7 +121,9 @@ def variant_endpoints_hotdeck(spark: SparkSession, root: str, seed: int = 42, ou
     lineage_hot_deck(spark, root, seed).write.mode("errorifexists").parquet(os.path.join(out, "lineages"))
     imputed = spark.read.parquet(os.path.join(out, "lineages"))
     ends = lineage_endpoints(current(spark, root), imputed)
-    ends.write.mode("errorifexists").partitionBy("origin", "target").parquet(os.path.join(out, "endpoints"))
+    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(2 * len(TARGETS))):
+        # one open file per origin and target: otherwise each task first sorts all its rows by these two
+        ends.write.mode("errorifexists").partitionBy("origin", "target").parquet(os.path.join(out, "endpoints"))
     return spark.read.parquet(os.path.join(out, "endpoints")).select(
         "ptid", "imp_id", "origin", "target", "horizon", "event", "time"
     )

@@ -59,6 +59,23 @@ def test_batched_fits_equal_separate_numpy_fits(spark):
     assert glm.wald_pvalue(fits[0], 1) < 1e-6
 
 
+def test_tasks_take_fewer_rows_at_once_for_more_fits(spark, monkeypatch):
+    df, x, y, _ = _synthetic(spark)
+    monkeypatch.setattr(glm, "BLOCK_VALUES", 200)
+    largest = spark.sparkContext.accumulator(0)
+    sums = glm._group_sums
+
+    def watched(group, rows, *rest):
+        largest.add(len(rows) > 64)
+        return sums(group, rows, *rest)
+
+    monkeypatch.setattr(glm, "_group_sums", watched)
+    fits = [glm.FitSpec(i, 0, 0, [0, 1, 2]) for i in range(4)]
+    glm.fit_logistic(df.coalesce(1), fits, 6)
+    assert largest.value == 0
+    assert all(np.allclose(f.beta, _numpy_logistic(x, y), atol=1e-6) for f in fits)
+
+
 def test_lasso_path_ends_at_zero_and_recovers_the_signal(spark):
     df, x, y, _ = _synthetic(spark)
     lmax = glm.lambda_max(df, 6, [(0, 0)], 3)[(0, 0)]
